@@ -1,0 +1,24 @@
+"""Size-checked broadcast.
+
+A side is broadcast only after a bounded count proves it has at most
+``max_rows`` rows; otherwise the join stays a shuffle join (sort-merge, split
+by adaptive execution when a key is skewed). The check reads at most
+``max_rows + 1`` rows of the side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Key sets (one short string column) up to this many rows are broadcast:
+# about 100 MB at ~50 bytes per key.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
