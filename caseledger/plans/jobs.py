@@ -14,7 +14,7 @@ from caseledger.functions.dates import parse_date_lenient, rewrite_slash_date
 from caseledger.functions.hashing import call_hash, record_hash
 from caseledger.functions.text import strip_label, strip_ws
 from caseledger.operators import calls as calls_ops
-from caseledger.operators import dedup, flatten, frontier, quality, revisit
+from caseledger.operators import crawl_health, dedup, flatten, frontier, quality, revisit
 from caseledger.operators.reconcile import rescrape_status as _status
 from caseledger.plans import params
 from caseledger.sources.tables import read_table
@@ -218,3 +218,39 @@ def orphan_children(spark: SparkSession, root: str) -> DataFrame:
     """Child rows whose case number has no stored case."""
     kids = {n: read_table(spark, root, n) for n in _CHILDREN + ("court_calls",)}
     return quality.orphan_children(read_table(spark, root, "court_cases"), kids)
+
+
+# -- crawl health --------------------------------------------------------------
+
+def _replayed(spark: SparkSession, root: str) -> DataFrame:
+    return crawl_health.replay(read_table(spark, root, "fetch_log"))
+
+
+def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Running largest successful case number of each crawl, per fetch."""
+    return _replayed(spark, root).select("crawl", "seq", "last")
+
+
+def miss_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Outstanding missing numbers past the high-water mark after each fetch."""
+    return _replayed(spark, root).select("crawl", "seq", "case_number", "misses", "last")
+
+
+def failure_run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Failing numbers since the last live success at the mark, after each fetch."""
+    return _replayed(spark, root).select("crawl", "seq", "case_number", "failures")
+
+
+def crawl_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Where each crawl's run of misses or failures would stop it, and peaks."""
+    return crawl_health.crawl_alarms(_replayed(spark, root), params.MISS_LIMIT, params.FAILURE_LIMIT)
+
+
+def error_routing_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch outcomes per crawl by alarm class."""
+    return crawl_health.error_routing_counts(read_table(spark, root, "fetch_log"))
+
+
+def time_budget_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches of each crawl within the time budget from its first fetch."""
+    return crawl_health.within_budget(read_table(spark, root, "fetch_log"), params.TIME_LIMIT_S)

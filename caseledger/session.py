@@ -65,3 +65,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+
+def materialize(df):
+    """Write ``df`` as a table in the shared checkpoint folder and continue
+    from it (one pass; later stages neither re-plan nor re-run what came
+    before, and a lost executor does not force recomputation from the source).
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/caseledger-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
