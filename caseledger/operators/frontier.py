@@ -78,3 +78,10 @@ def candidate_numbers(frontier: DataFrame, n: int, year: str) -> DataFrame:
     return serials.select("court", "subdivision", "serial",
                           format_case_number(F.lit(year), F.col("prefix"), F.col("serial"),
                                              F.col("serial_width")).alias("case_number"))
+
+
+def format_numbers(serials: DataFrame) -> DataFrame:
+    """(prefix, year, serial, case_number) for rows carrying serial_width."""
+    return serials.select("prefix", F.col("year").cast("int").alias("year"), F.col("serial").cast("long").alias("serial"),
+                          format_case_number(F.col("year"), F.col("prefix"), F.col("serial"),
+                                             F.col("serial_width")).alias("case_number"))

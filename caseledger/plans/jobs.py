@@ -14,7 +14,7 @@ from caseledger.functions.dates import parse_date_lenient, rewrite_slash_date
 from caseledger.functions.hashing import call_hash, record_hash
 from caseledger.functions.text import strip_label, strip_ws
 from caseledger.operators import calls as calls_ops
-from caseledger.operators import crawl_health, dedup, flatten, frontier, quality, revisit
+from caseledger.operators import crawl_health, dedup, flatten, frontier, quality, revisit, shaping
 from caseledger.operators.reconcile import rescrape_status as _status
 from caseledger.plans import params
 from caseledger.sources.tables import read_table
@@ -254,3 +254,9 @@ def error_routing_counts(spark: SparkSession, root: str) -> DataFrame:
 def time_budget_filter(spark: SparkSession, root: str) -> DataFrame:
     """Fetches of each crawl within the time budget from its first fetch."""
     return crawl_health.within_budget(read_table(spark, root, "fetch_log"), params.TIME_LIMIT_S)
+
+
+def rescrape_table_shaping(spark: SparkSession, root: str) -> DataFrame:
+    """Nested feed records split into tables through a surrogate key and
+    resolved back to case numbers; returns every child row by kind."""
+    return shaping.child_union(shaping.shape_tables(read_table(spark, root, "case_feed")))
