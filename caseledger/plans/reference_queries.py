@@ -60,8 +60,15 @@ _SCORES = (f"with g as (select case_number, court, {_GAP} as gap, "
            f"r as (select {_RATE} as rate) "
            f"select case_number, court, gap, age, case when r.rate is not null and r.rate <> 0 "
            f"and 3.0 / r.rate + gap <> 0 then 4.0 / (3.0 / r.rate + gap) * age end as score from g, r")
+# Order that picks the kept record of a case: latest fetch, smallest hash,
+# then every other field (nulls first) so that full ties resolve the same way
+# as the library's ordering struct.
+LATEST_ORDER = ("fetched_at desc, hash asc nulls last, calendar nulls first, filing_date nulls first, "
+                "division nulls first, case_type nulls first, ad_damnum nulls first, plaintiffs nulls first, "
+                "defendants nulls first, attorneys nulls first, events nulls first, court nulls first, "
+                "source_file nulls first")
 _KEPT = ("(select * from case_feed qualify row_number() over (partition by case_number "
-         "order by fetched_at desc, hash asc nulls last, source_file) = 1)")
+         "order by " + LATEST_ORDER + ") = 1)")
 _CALLS = ("fields['Case Number'] as case_number, fields['Division'] as division, fields['Plaintiff'] as plaintiff, "
           "fields['Defendant'] as defendant, fields['Court Date'] as court_date, fields['Room'] as room, "
           "fields['District'] as district, fields['Sequence #'] as sequence, calendar, fields['Time'] as time, "
@@ -178,7 +185,7 @@ CHILDREN_REPLACE = (f"select case_number, defendant from case_defendants where c
 def _nightly(feed: str, run_ts: str) -> str:
     missing = " or ".join(_blank(c) for c in ("case_number", "filing_date", "division", "case_type", "court"))
     kept = (f"(select * from (select * from {feed}) where not ({missing}) qualify row_number() over "
-            f"(partition by case_number order by fetched_at desc, hash asc nulls last, source_file) = 1)")
+            f"(partition by case_number order by {LATEST_ORDER}) = 1)")
     return (
         f"with n as (select case_number, {_rewrite('filing_date')} as filing_date, division, case_type, "
         f"coalesce(calendar, '') as calendar, coalesce(ad_damnum, '') as ad_damnum, court, hash from {kept}), "
@@ -199,8 +206,8 @@ TARGETED_INGEST = _nightly(
 RESCRAPE_RECONCILE = (
     f"with k as (select * from (select * from case_feed where not ("
     + " or ".join(_blank(c) for c in ("case_number", "filing_date", "division", "case_type", "court"))
-    + ")) qualify row_number() over (partition by case_number order by fetched_at desc, hash asc nulls last, "
-    f"source_file) = 1), s as (select k.*, case when o.case_number is null or k.hash is null or o.hash is null "
+    + ")) qualify row_number() over (partition by case_number order by "
+    + LATEST_ORDER + ") = 1), s as (select k.*, case when o.case_number is null or k.hash is null or o.hash is null "
     f"then 'unknown' when k.hash <> o.hash then 'changed' else 'unchanged' end as status from k "
     f"left join court_cases o on k.case_number = o.case_number) "
     "select o.case_number, "
