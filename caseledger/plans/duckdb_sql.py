@@ -121,14 +121,6 @@ CANDIDATE_NUMBERS = (
     f"select court, subdivision, serial, '{YEAR}' || prefix || case when length(cast(serial as varchar)) >= serial_width "
     f"then cast(serial as varchar) else lpad(cast(serial as varchar), serial_width, '0') end as case_number "
     f"from (select *, unnest(generate_series(st + 1, least(end_serial, st + {N_CANDIDATES}))) as serial from r)")
-CASE_NUMBER_FORMAT = (
-    "with d as (select distinct * from subdivisions), p as (select prefix, serial_width, first_serial, last_serial, "
-    "unnest(generate_series(2014, 2026)) as year, unnest([first_serial+1, first_serial+2, last_serial-1, "
-    "last_serial, 99999, 100000]) as serial from d) "
-    "select distinct prefix, cast(year as int) as year, serial, cast(year as varchar) || prefix || "
-    "case when length(cast(serial as varchar)) >= serial_width then cast(serial as varchar) "
-    "else lpad(cast(serial as varchar), serial_width, '0') end as case_number from p "
-    "where serial between first_serial + 1 and last_serial")
 KEEP_FIRST_PER_CASE = f"select case_number, hash, fetched_at, source_file, filing_date, calendar from {_KEPT}"
 STALE_FEED_RECORDS = (
     f"select f.case_number, f.fetched_at, k.fetched_at as newest, f.hash is not distinct from k.hash as same_hash "
@@ -142,7 +134,6 @@ FLATTEN_EVENTS = (
     "from (select case_number, fetched_at, cast(unnest(generate_series(1, len(events))) as int) as pos, "
     "unnest(events) as e from case_feed)")
 EVENTS_OLDEST_FIRST = "select case_number, fetched_at, list_reverse(events) as events_oldest_first from case_feed"
-FEED_UNION = "select case_number, source_file, hash, fetched_at from case_feed"
 _REASON = (f"case when {_blank('case_number')} then 'missing_case_number' "
            f"when {_blank('filing_date')} or {_blank('division')} or {_blank('case_type')} or {_blank('court')} "
            f"then 'missing_field' when {_lenient('filing_date')} is null then 'bad_filing_date' "

@@ -93,6 +93,6 @@ def assert_same(df, con, sql):
     cols = df.columns
     got = spark_rows(df, cols)
     exp = duck_rows(con, sql, cols)
-    assert len(got) == len(exp), f"{len(got)} rows from Spark, {len(exp)} from the reference"
+    assert len(got) == len(exp), f"{len(got)} rows from Spark, {len(exp)} from DuckDB"
     bad = [(g, e) for g, e in zip(got, exp) if g != e]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:2]}"
