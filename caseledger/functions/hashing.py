@@ -48,11 +48,9 @@ def record_hash(*, prefix: str = "") -> Column:
     description) and filing_date, plaintiffs.
     """
     cols = [c for c in RECORD_COLUMNS if c != "hash"]
-    fields = [F.col(prefix + c).alias(c) for c in cols if c != "events"]
-    events = F.transform(F.col(prefix + "events"), lambda e: F.struct(
-        e["comments"].alias("comments"), e["date"].alias("date"),
-        e["description"].alias("description")))
-    return json_md5(F.struct(*fields, events.alias("events")))
+    # Keys are sorted at every level when the text is re-serialised, so the
+    # struct's own field order (events included) does not matter.
+    return json_md5(F.struct(*[F.col(prefix + c).alias(c) for c in cols]))
 
 
 def call_hash(fields: Column, calendar: Column) -> Column:
