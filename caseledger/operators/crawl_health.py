@@ -20,7 +20,7 @@ that no task ever holds a whole crawl: a window inside fixed seq-range
 chunks, plus a carry from a small per-chunk table joined on the keys the
 chunk window is already partitioned by. Placing born numbers into value
 ranges probes the per-chunk bounds table (one row per chunk: total rows /
-chunk size, a few thousand rows per billion fetches), which is broadcast. Exact repeated rows count
+chunk size plus one per crawl), which is broadcast while provably small. Exact repeated rows count
 once; rows sharing a seq are ordered by fetch time, number, status, liveness.
 """
 
@@ -113,8 +113,10 @@ def replay(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     w_prev = Window.partitionBy("crawl").orderBy("chunk").rowsBetween(_UNB, -1)
     bounds = bounds.select("crawl", "chunk", "cm", F.max("cm").over(w_prev).alias("cm_prev"))
     born_vals = rows.filter(F.col("born") == 1).select("crawl", F.col("case_number").alias("v"))
-    b = F.broadcast(bounds.filter(F.col("cm").isNotNull())
-                    .select(F.col("crawl").alias("b_crawl"), "chunk", "cm", "cm_prev"))
+    # One row per (crawl, chunk): broadcast while provably small, else a
+    # shuffle join on the crawl.
+    b = broadcast_if_small(bounds.filter(F.col("cm").isNotNull())
+                           .select(F.col("crawl").alias("b_crawl"), "chunk", "cm", "cm_prev"))
     placed = (born_vals.join(b, (F.col("crawl") == F.col("b_crawl")) & (F.col("cm") >= F.col("v"))
                              & (F.col("cm_prev").isNull() | (F.col("cm_prev") < F.col("v"))), "inner")
               .select("crawl", "chunk", "v"))
