@@ -41,3 +41,17 @@ def iso_date_lenient(col: Column) -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in fractional days, microsecond exact."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(86_400_000_000.0)
+
+
+def business_days(day: Column, n: int) -> Column:
+    """``day`` itself (even on a weekend) followed by the next ``n`` weekdays:
+    an array of n + 1 dates. Two weeks plus a weekend always hold n weekdays
+    for n <= 5; the window grows with n."""
+    span = F.sequence(day, F.date_add(day, 2 * n + 4))
+    keep = F.filter(span, lambda d: (d == day) | (F.weekday(d) < 5))
+    return F.slice(keep, 1, n + 1)
+
+
+def slash_date(day: Column) -> Column:
+    """A date as M/D/YYYY without zero padding (the schedule's own form)."""
+    return F.date_format(day, "M/d/yyyy")

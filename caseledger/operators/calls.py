@@ -1,12 +1,20 @@
-"""Hearing-schedule rows: projection, append-only-unseen, calendar lookup."""
+"""Hearing-schedule rows: work list, projection, append-only-unseen,
+calendar lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from caseledger.functions.dates import business_days, slash_date
+from caseledger.functions.text import strip_ws
 from caseledger.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 from caseledger.schemas import CALL_COLUMNS
 
+# Schedule divisions a run requests (civil, chancery, probate) and the
+# number of business days after the run day it looks ahead.
+SCHEDULE_DIVISIONS = ("CV", "CH", "PB")
+LOOKAHEAD_DAYS = 5
+
 # Page header of each stored hearing column (the calendar and hash come from
 # the row itself, not from the page grid).
 CALL_HEADERS = {
@@ -72,3 +80,31 @@ def lookup_calendars(calls: DataFrame, court_cases: DataFrame,
     out = calls.join(found, "case_number", "left")
     return out.withColumn("calendar", F.coalesce(F.col("stored_calendar"), F.col("calendar"))) \
               .drop("stored_calendar")
+
+
+def call_worklist(run_days: DataFrame, call_feed: DataFrame, divisions=SCHEDULE_DIVISIONS,
+                  n: int = LOOKAHEAD_DAYS) -> DataFrame:
+    """For every run day (column ``run_day``), the (division, court date)
+    pages a schedule run requests: the run day and the next ``n`` business
+    days, crossed with ``divisions``; each with the number of scraped rows
+    in ``call_feed`` for that division and court date (values stripped).
+
+    The scraped rows are counted per (division, date) before the join, so
+    a date holding a third of all rows reaches the join as one row.
+    """
+    div = spark_divisions(run_days, divisions)
+    items = (run_days.select("run_day", F.posexplode(business_days(F.col("run_day"), n)).alias("pos", "day"))
+             .crossJoin(div)
+             .select("run_day", "division", (F.col("pos") + 1).cast("int").alias("position"),
+                     slash_date(F.col("day")).alias("court_date")))
+    found = (call_feed.select(strip_ws(F.element_at("fields", F.lit("Division"))).alias("division"),
+                              strip_ws(F.element_at("fields", F.lit("Court Date"))).alias("court_date"))
+             .groupBy("division", "court_date").agg(F.count(F.lit(1)).cast("long").alias("scraped_rows")))
+    return (items.join(found, ["division", "court_date"], "left")
+            .select("run_day", "division", "position", "court_date",
+                    F.coalesce(F.col("scraped_rows"), F.lit(0).cast("long")).alias("scraped_rows")))
+
+
+def spark_divisions(like: DataFrame, divisions) -> DataFrame:
+    """The division list as a one-column DataFrame (a handful of rows, broadcast)."""
+    return F.broadcast(like.sparkSession.createDataFrame([(d,) for d in divisions], "division string"))

@@ -275,3 +275,17 @@ CRAWL_ALARMS = _REPLAY + (
     "select p.crawl, al.alarm_seq, al.alarm, p.peak_misses, p.peak_failures from (select crawl, "
     "max(misses) as peak_misses, max(failures) as peak_failures from m group by crawl) p left join al using (crawl)")
 CRAWL_ALARMS_STREAM = CRAWL_ALARMS
+_CALL_DIVISION = _strip("fields['Division']")
+_CALL_DATE = _strip("fields['Court Date']")
+CALL_WORKLIST = (
+    "with d as (select distinct cast(fetched_at as date) as run_day from call_feed), "
+    "v as (select * from (values ('CV'), ('CH'), ('PB')) t(division)), "
+    "s as (select run_day, cast(x as date) as day from d, unnest(generate_series(cast(run_day as timestamp), "
+    "cast(run_day as timestamp) + interval 14 day, interval 1 day)) t(x)), "
+    "k as (select run_day, day, row_number() over (partition by run_day order by day) as position from s "
+    "where day = run_day or isodow(day) <= 5), "
+    f"c as (select {_CALL_DIVISION} as division, {_CALL_DATE} as court_date, "
+    "count(*) as n from call_feed group by all) "
+    "select k.run_day, v.division, cast(k.position as int) as position, strftime(k.day, '%-m/%-d/%Y') as court_date, "
+    "coalesce(c.n, 0) as scraped_rows from k cross join v left join c on c.division = v.division "
+    "and c.court_date = strftime(k.day, '%-m/%-d/%Y') where k.position <= 6")

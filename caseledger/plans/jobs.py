@@ -180,6 +180,15 @@ def call_calendar_lookup(spark: SparkSession, root: str) -> DataFrame:
         .select("case_number", "calendar", "hash")
 
 
+def call_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """For every day on which hearing rows were fetched, the pages a run that
+    day requests (divisions x the day and the next business days) and how
+    many scraped rows each produced."""
+    feed = read_table(spark, root, "call_feed")
+    days = feed.select(F.to_date("fetched_at").alias("run_day")).distinct()
+    return calls_ops.call_worklist(days, feed)
+
+
 # -- reconcile status --------------------------------------------------------
 
 def _incoming(spark: SparkSession, root: str) -> DataFrame:

@@ -77,3 +77,13 @@ def test_days_between(spark):
     df = spark.sql("select timestamp'2024-01-02 12:00:00' as a, timestamp'2024-01-01 00:00:00' as b")
     assert df.select(days_between(F.col("a"), F.col("b"))).first()[0] == 1.5
     assert df.select(days_between(F.col("b"), F.col("a"))).first()[0] == -1.5
+
+
+def test_business_days_keep_the_run_day(spark):
+    from caseledger.functions.dates import business_days, slash_date
+
+    df = spark.sql("select date'2025-01-04' as d, date'2025-01-08' as w")
+    sat = df.select(F.transform(business_days(F.col("d"), 5), slash_date)).first()[0]
+    assert sat == ["1/4/2025", "1/6/2025", "1/7/2025", "1/8/2025", "1/9/2025", "1/10/2025"]
+    wed = df.select(F.transform(business_days(F.col("w"), 5), slash_date)).first()[0]
+    assert wed == ["1/8/2025", "1/9/2025", "1/10/2025", "1/13/2025", "1/14/2025", "1/15/2025"]
