@@ -38,8 +38,26 @@ def latest_first_key(df: DataFrame, ts: str = "fetched_at", tiebreak: str = "has
 def keep_latest(df: DataFrame, key: str = "case_number", ts: str = "fetched_at",
                 tiebreak: str = "hash") -> DataFrame:
     """One row per ``key``: latest ``ts``, ties by smallest ``tiebreak``.
-    All columns of the kept row are returned, in input order."""
+    All columns of the kept row are returned, in input order.
+
+    When every column is orderable the row travels once, as the tail of the
+    ordering struct itself (``min`` over one struct); otherwise the ordering
+    struct selects the row with ``min_by``.
+    """
     cols = df.columns
+    rest = [c for c in cols if c not in (ts, tiebreak)]
+    if all(_orderable(df.schema[c].dataType) for c in rest):
+        # Field order after tb_null: the tiebreak first, then the rest in input order.
+        order = [tiebreak] + rest
+        packed = F.struct(
+            F.coalesce(-F.unix_micros(F.col(ts)), F.lit(_LONG_MAX)).alias("neg_ts"),
+            F.col(tiebreak).isNull().alias("tb_null"),
+            *[F.col(c).alias(f"v{i}") for i, c in enumerate(order)],
+            F.col(ts).alias("ts"))
+        best = df.groupBy(key).agg(F.min(packed).alias("r"))
+        names = {c: f"v{i}" for i, c in enumerate(order)}
+        names[ts] = "ts"
+        return best.select(*[F.col("r")[names[c]].alias(c) for c in cols])
     ordering = latest_first_key(df, ts, tiebreak)
     best = (df.groupBy(key)
             .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("r")))
