@@ -48,10 +48,19 @@ def stored_hashes(court_calls: DataFrame) -> DataFrame:
     return court_calls.select("hash").filter(F.col("hash").isNotNull()).distinct()
 
 
-def append_unseen(calls: DataFrame, court_calls: DataFrame) -> DataFrame:
+def append_unseen(calls: DataFrame, court_calls: DataFrame,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows whose hash equals no non-null stored hash; repeats inside the
-    batch are all kept. An anti join on the hash."""
-    return calls.join(stored_hashes(court_calls), "hash", "left_anti").select(*CALL_COLUMNS)
+    batch are all kept. An anti join on the hash.
+
+    When the batch's distinct hashes provably fit a broadcast, the stored
+    table is only probed with them (a scan, no shuffle of the stored
+    hashes); otherwise the stored hashes are de-duplicated and shuffled."""
+    stored = court_calls.select("hash")
+    wanted = calls.select("hash").filter(F.col("hash").isNotNull()).distinct()
+    if has_at_most(wanted, max_broadcast_rows):
+        stored = stored.join(F.broadcast(wanted), "hash", "left_semi")
+    return calls.join(stored_hashes(stored), "hash", "left_anti").select(*CALL_COLUMNS)
 
 
 def append_unseen_strict(calls: DataFrame, court_calls: DataFrame) -> DataFrame:
