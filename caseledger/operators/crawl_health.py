@@ -83,61 +83,84 @@ def _first_rows(rows: DataFrame, keys: list[str], flag: Column | None, name: str
     return firsts.select(*ROW_KEY, name)
 
 
-def replay(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """One row per distinct fetch with ``last``, ``misses`` and ``failures``
-    after it (plus the row's own columns)."""
+def running_max_success(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """One row per distinct fetch with ``last``, the running largest
+    successfully fetched number of its crawl (text order), plus ``chunk``."""
     rows = fetch_log.select(*ROW_KEY).distinct().withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
     ok = F.col("http_status") == 200
-    # last: running max of successful numbers.
-    rows = _prefix(rows, {"last": ("max", F.when(ok, F.col("case_number")))})
+    return _prefix(rows, {"last": ("max", F.when(ok, F.col("case_number")))})
+
+
+def replay(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK, misses: bool = True,
+           failures: bool = True) -> DataFrame:
+    """One row per distinct fetch with ``last``, ``misses`` and ``failures``
+    after it (plus the row's own columns). A count that is not asked for is
+    not computed (its column is null)."""
+    rows = running_max_success(fetch_log, chunk)
+    ok = F.col("http_status") == 200
     is_record = ok & (F.col("case_number") == F.col("last"))
     reset = is_record & F.col("live")
-    rows = materialize(_prefix(rows, {"sess": ("sum", reset.cast("long"))}))
-
-    # First failure of a number within a reset session; first miss of a
-    # number in the crawl, born when it lies beyond the high-water mark.
-    fails = rows.filter(F.col("http_status") == 500)
-    first_fail = _first_rows(fails, ["crawl", "sess", "case_number"], None, "ff")
-    misses = rows.filter(F.col("http_status") == 404)
-    born = _first_rows(misses, ["crawl", "case_number"],
-                       F.col("last").isNull() | (F.col("case_number") > F.col("last")), "born")
-    rows = (rows.join(first_fail, ROW_KEY, "left").join(born, ROW_KEY, "left")
-            .fillna(0, ["ff", "born"]))
-    rows = materialize(_prefix(rows, {"e": ("sum", F.col("ff").cast("long")),
-                                      "b": ("sum", F.col("born").cast("long"))}))
-
-    # killed(record) = #born numbers <= the record's number, resolved per
-    # value range: chunk k's records span (cm(k-1), cm(k)], cm = running max
-    # at the end of chunk k.
-    bounds = rows.groupBy("crawl", "chunk").agg(F.max("last").alias("cm"))
-    w_prev = Window.partitionBy("crawl").orderBy("chunk").rowsBetween(_UNB, -1)
-    bounds = bounds.select("crawl", "chunk", "cm", F.max("cm").over(w_prev).alias("cm_prev"))
-    born_vals = rows.filter(F.col("born") == 1).select("crawl", F.col("case_number").alias("v"))
-    # One row per (crawl, chunk): broadcast while provably small, else a
-    # shuffle join on the crawl.
-    b = broadcast_if_small(bounds.filter(F.col("cm").isNotNull())
-                           .select(F.col("crawl").alias("b_crawl"), "chunk", "cm", "cm_prev"))
-    placed = (born_vals.join(b, (F.col("crawl") == F.col("b_crawl")) & (F.col("cm") >= F.col("v"))
-                             & (F.col("cm_prev").isNull() | (F.col("cm_prev") < F.col("v"))), "inner")
-              .select("crawl", "chunk", "v"))
-    per_chunk = placed.groupBy("crawl", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    before = per_chunk.select("crawl", "chunk", F.sum("n").over(w_prev).alias("n_before"))
-    records = rows.filter(is_record).select(*ROW_KEY, "chunk", F.col("case_number").alias("v"))
-    mixed = (records.select("crawl", "chunk", "v", *[F.col(c).alias("r_" + c) for c in ROW_KEY if c != "crawl"],
-                            F.lit(1).alias("kind"))
-             .unionByName(placed.select("crawl", "chunk", "v", F.lit(0).alias("kind")), allowMissingColumns=True))
-    w_val = Window.partitionBy("crawl", "chunk").orderBy("v", "kind").rowsBetween(_UNB, 0)
-    counted = (mixed.withColumn("k_in", F.sum(1 - F.col("kind")).over(w_val))
-               .filter(F.col("kind") == 1)
-               .join(before, ["crawl", "chunk"], "left")
-               .select("crawl", *[F.col("r_" + c).alias(c) for c in ROW_KEY if c != "crawl"],
-                       (F.col("k_in") + F.coalesce(F.col("n_before"), F.lit(0))).alias("kc")))
-    rows = rows.join(counted, ROW_KEY, "left")
-    rows = _prefix(rows, {"killed": ("max", F.col("kc")),
-                          "e_reset": ("max", F.when(reset, F.col("e")))})
-    return rows.select(*ROW_KEY, "last",
-                       (F.col("b") - F.coalesce(F.col("killed"), F.lit(0))).cast("long").alias("misses"),
-                       (F.col("e") - F.coalesce(F.col("e_reset"), F.lit(0))).cast("long").alias("failures"))
+    if failures:
+        rows = materialize(_prefix(rows, {"sess": ("sum", reset.cast("long"))}))
+        # First failure of a number within a reset session.
+        first_fail = _first_rows(rows.filter(F.col("http_status") == 500),
+                                 ["crawl", "sess", "case_number"], None, "ff")
+        rows = rows.join(first_fail, ROW_KEY, "left").fillna(0, ["ff"])
+    if misses:
+        # First miss of a number in the crawl, born when it lies beyond the
+        # high-water mark.
+        born = _first_rows(rows.filter(F.col("http_status") == 404), ["crawl", "case_number"],
+                           F.col("last").isNull() | (F.col("case_number") > F.col("last")), "born")
+        rows = rows.join(born, ROW_KEY, "left").fillna(0, ["born"])
+    sums = {}
+    if failures:
+        sums["e"] = ("sum", F.col("ff").cast("long"))
+    if misses:
+        sums["b"] = ("sum", F.col("born").cast("long"))
+    if sums:
+        rows = materialize(_prefix(rows, sums))
+
+    final = {}
+    if misses:
+        # killed(record) = #born numbers <= the record's number, resolved per
+        # value range: chunk k's records span (cm(k-1), cm(k)], cm = running
+        # max at the end of chunk k.
+        bounds = rows.groupBy("crawl", "chunk").agg(F.max("last").alias("cm"))
+        w_prev = Window.partitionBy("crawl").orderBy("chunk").rowsBetween(_UNB, -1)
+        bounds = bounds.select("crawl", "chunk", "cm", F.max("cm").over(w_prev).alias("cm_prev"))
+        born_vals = rows.filter(F.col("born") == 1).select("crawl", F.col("case_number").alias("v"))
+        # One row per (crawl, chunk): broadcast while provably small, else a
+        # shuffle join on the crawl.
+        b = broadcast_if_small(bounds.filter(F.col("cm").isNotNull())
+                               .select(F.col("crawl").alias("b_crawl"), "chunk", "cm", "cm_prev"))
+        placed = (born_vals.join(b, (F.col("crawl") == F.col("b_crawl")) & (F.col("cm") >= F.col("v"))
+                                 & (F.col("cm_prev").isNull() | (F.col("cm_prev") < F.col("v"))), "inner")
+                  .select("crawl", "chunk", "v"))
+        per_chunk = placed.groupBy("crawl", "chunk").agg(F.count(F.lit(1)).alias("n"))
+        before = per_chunk.select("crawl", "chunk", F.sum("n").over(w_prev).alias("n_before"))
+        records = rows.filter(is_record).select(*ROW_KEY, "chunk", F.col("case_number").alias("v"))
+        mixed = (records.select("crawl", "chunk", "v",
+                                *[F.col(c).alias("r_" + c) for c in ROW_KEY if c != "crawl"],
+                                F.lit(1).alias("kind"))
+                 .unionByName(placed.select("crawl", "chunk", "v", F.lit(0).alias("kind")),
+                              allowMissingColumns=True))
+        w_val = Window.partitionBy("crawl", "chunk").orderBy("v", "kind").rowsBetween(_UNB, 0)
+        counted = (mixed.withColumn("k_in", F.sum(1 - F.col("kind")).over(w_val))
+                   .filter(F.col("kind") == 1)
+                   .join(before, ["crawl", "chunk"], "left")
+                   .select("crawl", *[F.col("r_" + c).alias(c) for c in ROW_KEY if c != "crawl"],
+                           (F.col("k_in") + F.coalesce(F.col("n_before"), F.lit(0))).alias("kc")))
+        rows = rows.join(counted, ROW_KEY, "left")
+        final["killed"] = ("max", F.col("kc"))
+    if failures:
+        final["e_reset"] = ("max", F.when(reset, F.col("e")))
+    if final:
+        rows = _prefix(rows, final)
+    miss_col = ((F.col("b") - F.coalesce(F.col("killed"), F.lit(0))).cast("long") if misses
+                else F.lit(None).cast("long"))
+    fail_col = ((F.col("e") - F.coalesce(F.col("e_reset"), F.lit(0))).cast("long") if failures
+                else F.lit(None).cast("long"))
+    return rows.select(*ROW_KEY, "last", miss_col.alias("misses"), fail_col.alias("failures"))
 
 
 def crawl_alarms(replayed: DataFrame, miss_limit: int = 50, failure_limit: int = 20) -> DataFrame:

@@ -237,17 +237,19 @@ def _replayed(spark: SparkSession, root: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     """Running largest successful case number of each crawl, per fetch."""
-    return _replayed(spark, root).select("crawl", "seq", "last")
+    return crawl_health.running_max_success(read_table(spark, root, "fetch_log")).select("crawl", "seq", "last")
 
 
 def miss_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Outstanding missing numbers past the high-water mark after each fetch."""
-    return _replayed(spark, root).select("crawl", "seq", "case_number", "misses", "last")
+    return crawl_health.replay(read_table(spark, root, "fetch_log"), failures=False) \
+        .select("crawl", "seq", "case_number", "misses", "last")
 
 
 def failure_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Failing numbers since the last live success at the mark, after each fetch."""
-    return _replayed(spark, root).select("crawl", "seq", "case_number", "failures")
+    return crawl_health.replay(read_table(spark, root, "fetch_log"), misses=False) \
+        .select("crawl", "seq", "case_number", "failures")
 
 
 def crawl_alarms(spark: SparkSession, root: str) -> DataFrame:
