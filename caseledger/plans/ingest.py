@@ -21,7 +21,7 @@ from caseledger.operators import dedup, flatten, ledger, quality
 from caseledger.operators.reconcile import CHANGED, apply_reconcile, rescrape_status
 from caseledger.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from caseledger.plans import params
-from caseledger.schemas import CHILD_TABLES
+from caseledger.schemas import CHILD_TABLES, TABLES
 from caseledger.session import new_work_dir
 from caseledger.sinks.snapshot import write_parquet
 from caseledger.sources.feeds import keys_from_text, read_key_list
@@ -34,6 +34,11 @@ def read_ledger(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in LEDGER_TABLES}
 
 
+def empty_ledger(spark: SparkSession) -> dict[str, DataFrame]:
+    """The five ledger tables with their schemas and no rows (a new ledger)."""
+    return {n: spark.createDataFrame([], TABLES[n]) for n in LEDGER_TABLES}
+
+
 def child_rows(records: DataFrame, date_rule: Callable[[Column], Column]) -> dict[str, DataFrame]:
     """New child rows of every record, per stored child table."""
     out = {t: flatten.party_rows(records, arr, col) for t, (col, arr) in CHILD_TABLES.items()}

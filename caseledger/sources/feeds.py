@@ -18,6 +18,14 @@ def read_feed_json(spark: SparkSession, paths: str | list[str],
             .withColumn("source_file", F.input_file_name()))
 
 
+def read_feed_json_array(spark: SparkSession, paths: str | list[str],
+                         schema: T.StructType = CASE_RECORD) -> DataFrame:
+    """Feed files that each hold one JSON array of records (a slurped
+    delivery): every array element becomes a row."""
+    return (spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(paths)
+            .withColumn("source_file", F.input_file_name()))
+
+
 def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     """Concatenate deliveries by column name, never by position; every row kept."""
     if not feeds:
