@@ -106,6 +106,8 @@ def replay(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK, misses: bool = True
         first_fail = _first_rows(rows.filter(F.col("http_status") == 500),
                                  ["crawl", "sess", "case_number"], None, "ff")
         rows = rows.join(first_fail, ROW_KEY, "left").fillna(0, ["ff"])
+    elif misses:
+        rows = materialize(rows)
     if misses:
         # First miss of a number in the crawl, born when it lies beyond the
         # high-water mark.
