@@ -22,6 +22,26 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+               min_partitions: int = 200) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of Parquet input: scan
+    splits and shuffle partitions of about ``partition_bytes`` each (so a
+    partition fits in an executor task's memory with room to spare), and
+    adaptive execution allowed to coalesce small shuffle partitions back
+    to that size. For 100 TB at 256 MB this starts from about 400,000
+    shuffle partitions, which adaptive execution merges where the data
+    after filters and aggregates is smaller."""
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes // (1 << 20)}m"
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * partition_bytes // (1 << 20)}m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "caseledger",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above plus ``conf``."""

@@ -87,3 +87,12 @@ def test_business_days_keep_the_run_day(spark):
     assert sat == ["1/4/2025", "1/6/2025", "1/7/2025", "1/8/2025", "1/9/2025", "1/10/2025"]
     wed = df.select(F.transform(business_days(F.col("w"), 5), slash_date)).first()[0]
     assert wed == ["1/8/2025", "1/9/2025", "1/10/2025", "1/13/2025", "1/14/2025", "1/15/2025"]
+
+
+def test_scale_conf_sizes_partitions():
+    from caseledger.session import scale_conf
+
+    big = scale_conf(100 * (1 << 40))
+    assert big["spark.sql.shuffle.partitions"] == str(100 * (1 << 40) // (256 << 20))
+    assert big["spark.sql.files.maxPartitionBytes"] == "256m"
+    assert scale_conf(1 << 20)["spark.sql.shuffle.partitions"] == "200"
