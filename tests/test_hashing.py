@@ -44,3 +44,35 @@ def test_call_hash_matches_python_and_ignores_key_order(spark):
     base = {"Case Number": "2024M1000001", "Room": "1 ", "Plaintiff": "Müller"}
     assert got[0] == got[1] == python_hash({**base, "Calendar": "Calendar Z"})
     assert got[2] == python_hash({**base, "Calendar": None})
+
+
+def _plain(value):
+    """pyarrow values to plain JSON-able Python (struct lists as dicts)."""
+    if isinstance(value, list):
+        return [_plain(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in value.items()}
+    return value
+
+
+def test_whole_feed_hashes_match_python(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from caseledger.plans import jobs
+
+    table = pq.read_table(f"{sf001}/case_feed.parquet").to_pylist()
+    keys = [c for c in CASE_RECORD.fieldNames() if c != "hash"]
+    expected = sorted((r["case_number"], python_hash({k: _plain(r[k]) for k in keys})) for r in table)
+    got = sorted((r.case_number, r.hash) for r in jobs.record_hash_job(spark, sf001).collect())
+    assert got == expected
+
+
+def test_whole_call_feed_hashes_match_python(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from caseledger.plans import jobs
+
+    rows = pq.read_table(f"{sf001}/call_feed.parquet").to_pylist()
+    expected = sorted(python_hash({**dict(r["fields"]), "Calendar": r["calendar"]}) for r in rows)
+    got = sorted(r.hash for r in jobs.call_record_hash(spark, sf001).collect())
+    assert got == expected
