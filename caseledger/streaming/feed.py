@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseledger.operators import dedup, ledger
+from caseledger.operators.sizing import broadcast_if_small
 from caseledger.plans.ingest import LEDGER_TABLES, load_records, split_quarantine
 from caseledger.schemas import CASE_FEED, TABLES
 from caseledger.sinks.snapshot import write_parquet
@@ -45,6 +46,9 @@ def newer_than_loaded(batch: DataFrame, versions: DataFrame) -> DataFrame:
     """Records strictly newer than the loaded version of their case (later
     fetch, or same fetch time and smaller hash); unseen cases pass."""
     v = versions.select("case_number", F.col("fetched_at").alias("v_ts"), F.col("hash").alias("v_hash"))
+    # The version table holds every loaded case; probe it with the batch's
+    # keys (broadcast while provably small) so only matching versions move.
+    v = v.join(broadcast_if_small(batch.select("case_number").distinct()), "case_number", "left_semi")
     j = batch.join(v, "case_number", "left")
     newer = (F.col("v_ts").isNull() | (F.col("fetched_at") > F.col("v_ts"))
              | ((F.col("fetched_at") == F.col("v_ts")) & (F.col("hash") < F.col("v_hash"))))
