@@ -6,13 +6,17 @@ returns one row for each document, page, conversation or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caseledger.llm import decontaminate, packing, quality_rules, token_files
+from caseledger.llm import (decontaminate, language_id, language_model, main_text, packing, quality_model, quality_rules,
+                            token_files)
 from caseledger.llm.tokens import read_tokenizer
 from caseledger.session import new_work_dir
 from caseledger.sources.tables import table_path
 
+# Least score of a document that counts as good.
+GOOD = 0.7
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -47,3 +51,40 @@ def rule_quality(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                         quality_rules.base_failed(F.col("m")).alias("base_failed"),
                         quality_rules.verdict(F.col("m")).alias("kept"))
+
+
+def held_out() -> Column:
+    """True for the fourth of all documents that nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read(spark, root, "pages").select("page_id", "url", main_text.main_text_of(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read(spark, root, "documents")
+    model = quality_model.learn_quality(docs, read(spark, root, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_model.quality_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document."""
+    docs = read(spark, root, "documents")
+    samples = language_id.sample_dictionaries(docs.filter(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), language_id.language_of(F.col("text"), samples).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.decided")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How much better each document is predicted by a model of the documents
+    labelled good than by one of all documents (lower is better)."""
+    good = read(spark, root, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    models = language_model.learn_models(docs.join(good, "doc_id", "left"))
+    scored = docs.select("doc_id", language_model.losses_of(F.col("text"), *models).alias("l"))
+    return scored.select("doc_id", "l.*", (F.col("l.target_loss") - F.col("l.background_loss")).alias("score"))
