@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from caseledger.llm.tokens import BatchTokenizer
+from caseledger.llm.tokens import shared_tokenizer
 from caseledger.session import checkpoint_root
 
 CAPACITY = 2048
@@ -137,7 +137,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
     A null or empty text is one piece: the end id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchTokenizer(tokenizer_json, end_id)
+        encoder = shared_tokenizer(tokenizer_json, end_id)
         for batch in batches:
             ids, bounds = encoder.encode(batch.column(1))
             counts = np.diff(bounds)

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from caseledger.llm import textscan
-from caseledger.llm.tokens import BatchTokenizer
+from caseledger.llm.tokens import shared_tokenizer
 
 END_ID = 2
 BLOCK_BYTES = 4 << 20  # of text
@@ -40,11 +40,11 @@ _LENGTHS = ((np.arange(256)[:, None] >> np.arange(0, 8, 2)) & 3).astype(np.uint8
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ranked ids, control bytes and data bytes of some ids."""
-    distinct, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    code = rank[which]
+    counts = np.bincount(ids)
+    ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[ranked] = np.arange(len(ranked))
+    code = rank[ids]
     length = 1 + (code >= 1 << 8).astype(np.uint8) + (code >= 1 << 16) + (code >= 1 << 24)
     at = np.cumsum(length, dtype=np.int64) - length
     data = np.empty(int(length.sum(dtype=np.int64)), np.uint8)
@@ -54,7 +54,7 @@ def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     control = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     control[: len(ids)] = length - 1
     control = (control.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return ranked.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_ids(n: int, ranked: bytes, control: bytes, data: bytes) -> np.ndarray:
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     with ``end_id``, so an empty one has that id alone."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BatchTokenizer(tokenizer_json, end_id)
+        encoder = shared_tokenizer(tokenizer_json, end_id)
         part, block, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for first, texts in textscan.batches_of(batch.column(1), BLOCK_BYTES):

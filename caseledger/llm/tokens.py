@@ -12,6 +12,7 @@ single digits and other signs from one another; ``whole=True`` turns it off.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,12 @@ def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") ->
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(tokenizer_json: str, end_id: int) -> BatchTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, one after another."""
+    return BatchTokenizer(tokenizer_json, end_id)
+
+
 class BatchTokenizer:
     """Ids of many texts at once, each followed by ``end_id``."""
 
