@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caseledger.llm import (decontaminate, language_id, language_model, main_text, packing, quality_model, quality_rules,
-                            token_files)
+from caseledger.llm import (decontaminate, language_id, language_model, main_text, near_duplicates, packing, quality_model,
+                            quality_rules, token_files)
 from caseledger.llm.tokens import read_tokenizer
 from caseledger.session import new_work_dir
 from caseledger.sources.tables import table_path
@@ -83,8 +83,13 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much better each document is predicted by a model of the documents
     labelled good than by one of all documents (lower is better)."""
-    good = read(spark, root, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
-    docs = read(spark, root, "documents").select("doc_id", "text")
-    models = language_model.learn_models(docs.join(good, "doc_id", "left"))
+    docs = read(spark, root, "documents")
+    models = language_model.learn_models(docs, read(spark, root, "labels").filter("quality = 1"))
     scored = docs.select("doc_id", language_model.losses_of(F.col("text"), *models).alias("l"))
     return scored.select("doc_id", "l.*", (F.col("l.target_loss") - F.col("l.background_loss")).alias("score"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    found = near_duplicates.duplicate_groups(read(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

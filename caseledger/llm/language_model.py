@@ -129,11 +129,14 @@ class Contrast:
                 for m in (self.target, self.background)]
 
 
-def learn_models(docs: DataFrame, size: int = FREQUENT_WORDS) -> tuple[Vocabulary, list[Contrast]]:
+def learn_models(docs: DataFrame, target: DataFrame, size: int = FREQUENT_WORDS) -> tuple[Vocabulary, list[Contrast]]:
     """The shared vocabulary and, for each half of the documents, the models to
-    score it with. ``docs`` has ``doc_id``, ``text`` and a boolean ``in_target``;
-    the background is all of it."""
+    score it with. The target are the texts of ``docs`` whose doc_id is in ``target``;
+    the background is all of them."""
     vocabulary = Vocabulary(frequent_words(docs, size))
+    # ``target`` grows with the corpus, so it is never sent whole to every task.
+    marks = target.select("doc_id", F.lit(True).alias("in_target")).distinct().hint("merge")
+    docs = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     # At most twice the vocabulary's size squared.
     table = count_pairs(docs, vocabulary).toArrow().sort_by([("half", "ascending"), ("pair", "ascending")])
     side, *columns = (table.column(c).to_numpy() for c in ("half", "pair", "n", "in_target"))

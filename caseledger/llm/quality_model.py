@@ -61,7 +61,6 @@ def describe_passages(texts: pa.Array, width: int = PASSAGE_WORDS) -> tuple[np.n
         order = np.lexsort((words.hash, passage))
         same = (words.hash[order][1:] == words.hash[order][:-1]) & (passage[order][1:] == passage[order][:-1])
         repeats = np.bincount(passage[order][1:][same], minlength=len(owner))
-        # Words that occur in the text's other passages too, as whole pairs.
         mean = total(length)[:, None] / n
         spread = np.sqrt(np.maximum(total(length ** 2)[:, None] / n - mean ** 2, 0))
         rows.append(np.hstack([
@@ -160,3 +159,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS)
 def quality_of(text: Column, model: AttentionModel) -> Column:
     """How likely each whole text is of good quality (0 to 1)."""
     return F.arrow_udf(lambda texts: pa.array(model.score(texts), pa.float64()), "double")(text)
+
+
+def keep_good(docs: DataFrame, model: AttentionModel, least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with their own columns."""
+    return docs.withColumn("__score", quality_of(F.col("text"), model)).filter(F.col("__score") >= least).select(*docs.columns)
