@@ -47,7 +47,7 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures of each document and whether it keeps to the quality rules."""
-    found = quality_rules.with_measures(read(spark, root, "documents").select("doc_id", "text"), "m")
+    found = read(spark, root, "documents").select("doc_id", quality_rules.measures(F.col("text")).alias("m"))
     return found.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                         quality_rules.base_failed(F.col("m")).alias("base_failed"),
                         quality_rules.verdict(F.col("m")).alias("kept"))

@@ -1,6 +1,6 @@
 """Rule-based text quality, as one projection of built-in Spark functions.
 
-``measures`` turns a text column into named measures; ``RULES`` is the table of
+``measures`` counts what rules refer to; ``RULES`` is the table of
 what a good text keeps to; ``verdict`` compiles the table into one condition.
 Nothing is shuffled and no Python runs on the executors.
 
@@ -64,28 +64,31 @@ def repeated_words(words: Column, width: int = WINDOW) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), count)
 
 
-def with_measures(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a struct column ``name`` of the counts and shares that rules
-    refer to. A word is a run of characters other than ASCII white space."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+def measures(text: Column) -> Column:
+    """The counts that rules refer to, as a struct. A word is a run of characters
+    other than ASCII white space. It is one expression, so a filter on it costs no
+    more than a column."""
+    text = F.coalesce(text, F.lit(""))
     inked = F.trim(text, F.lit(SPACE))
     words = F.when(inked == "", F.array().cast("array<string>")).otherwise(F.split(inked, "[\\x20\\x09-\\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x, F.lit(SPACE)) != "")
     stop = F.array(*[F.lit(w) for w in sorted({w for ws in STOP_WORDS.values() for w in ws.split()})])
-    # Each step is a projection of its own, so that lists are made once.
-    parts = docs.withColumn("__words", words).withColumn("__lines", lines)
-    counts = parts.withColumn(name, F.struct(
-        F.size("__words").cast("bigint").alias("n_words"),
-        F.length(F.array_join("__words", "")).cast("bigint").alias("word_chars"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
-        (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("bigint").alias("n_dup_lines"),
-        repeated_words(F.col("__words")).cast("bigint").alias("n_repeat_words"),
-        F.size("__lines").cast("bigint").alias("n_lines"),
-        F.regexp_count(text, F.lit("[A-Z]")).cast("bigint").alias("n_capitals"),
-        F.size(F.filter("__words", lambda w, i: w == F.get("__words", i - 1))).cast("bigint").alias("n_echoes"),
-        F.size(F.filter("__words", lambda w: F.array_contains(stop, w))).cast("bigint").alias("n_stop_words"),
-    ))
-    return counts.drop("__words", "__lines")
+
+    def counts(words: Column, lines: Column) -> Column:
+        named = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": repeated_words(words),
+            "n_lines": F.size(lines),
+            "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
+            "n_echoes": F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.array_contains(stop, w))),
+        }
+        return F.struct(*[count.cast("bigint").alias(name) for name, count in named.items()])
+
+    return let(words, lambda w: let(lines, lambda x: counts(w, x)))
 
 
 def base_failed(m: Column) -> Column:
@@ -104,5 +107,5 @@ def verdict(m: Column, rules: tuple[tuple[str, str, float, float], ...] = RULES)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text keeps to the rules, with their own columns."""
-    return with_measures(docs, "__counts").filter(verdict(F.col("__counts"))).select(*docs.columns)
+    """The rows of ``docs`` whose text keeps to the rules."""
+    return docs.filter(let(measures(F.col("text")), lambda m: verdict(m)))
