@@ -22,12 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from caseledger.llm import textscan
 from caseledger.llm.tokens import shared_tokenizer
 from caseledger.session import checkpoint_root
 
 CAPACITY = 2048
 END_ID = 0
 ROUNDS = 300
+TEXT_BYTES = 2 << 20  # that a task tokenises at once
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -139,19 +141,20 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_tokenizer(tokenizer_json, end_id)
         for batch in batches:
-            ids, bounds = encoder.encode(batch.column(1))
-            counts = np.diff(bounds)
-            pieces = -(-counts // capacity)
-            doc = np.repeat(np.arange(len(counts)), pieces)
-            number = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = number * capacity
-            length = np.minimum(counts[doc] - start, capacity)
-            raw, at = memoryview(ids.astype("<u4").tobytes()), bounds[doc] + start
-            crc = [zlib.crc32(raw[4 * a: 4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(start),
-                 pa.array(length), pa.array(crc, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+            for first, texts in textscan.batches_of(batch.column(1), TEXT_BYTES):
+                ids, bounds = encoder.encode(texts)
+                counts = np.diff(bounds)
+                pieces = -(-counts // capacity)
+                doc = np.repeat(np.arange(len(counts)), pieces)
+                number = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = number * capacity
+                length = np.minimum(counts[doc] - start, capacity)
+                raw, at = memoryview(ids.astype("<u4", copy=False)).cast("B"), bounds[doc] + start
+                crc = [zlib.crc32(raw[4 * a: 4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + doc)), pa.array(number, pa.int32()), pa.array(start),
+                     pa.array(length), pa.array(crc, pa.int64())],
+                    ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
 
