@@ -29,7 +29,7 @@ from caseledger.session import checkpoint_root
 CAPACITY = 2048
 END_ID = 0
 ROUNDS = 300
-TEXT_BYTES = 2 << 20  # that a task tokenises at once
+TEXT_BYTES = 1 << 20  # that a task tokenises at once
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -155,6 +155,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
                     [batch.column(0).take(pa.array(first + doc)), pa.array(number, pa.int32()), pa.array(start),
                      pa.array(length), pa.array(crc, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
+            pa.default_memory_pool().release_unused()  # the worker stays when its task has ended
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
 

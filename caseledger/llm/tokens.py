@@ -31,6 +31,7 @@ _CLASS[128:] = _OTHER
 _CLASS[ord("'")] = _OTHER
 
 _SLOT_BITS = 20
+_PORTION = 2000
 _KEPT_IDS = 6  # pieces with more ids are not remembered
 
 
@@ -62,7 +63,9 @@ class BatchTokenizer:
         self.ids = np.zeros((1 << _SLOT_BITS, _KEPT_IDS), np.uint32)
 
     def _library(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # In portions, as the library's results take far more memory than their ids.
+        return [e.ids for at in range(0, len(texts), _PORTION)
+                for e in self.tokenizer.encode_batch_fast(texts[at: at + _PORTION], add_special_tokens=False)]
 
     def _pieces(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         kind = _CLASS[data]
@@ -118,7 +121,7 @@ class BatchTokenizer:
         """Ids of all texts, one after another, and where each text's begin
         (one more entry than texts). A null text is empty: it has the end id only."""
         ids, counts = [], []
-        for _, part in textscan.batches_of(texts, 2 << 20):
+        for _, part in textscan.batches_of(texts, 1 << 20):
             data, bounds = textscan.text_buffer(part)
             special = self.whole or bool(np.any((data[:-1] == ord("<")) & (data[1:] == ord("|"))))
             if special or not len(data):  # may hold the name of a special token
