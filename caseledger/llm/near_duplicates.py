@@ -75,7 +75,7 @@ def sign(docs: DataFrame, similarity: int = SIMILARITY, bands: int = BANDS, rows
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in textscan.batches_of(batch.column(1), 4 << 20):
+            for first, texts in textscan.batches_of(batch.column(1)):
                 hashes, bounds = shingle_sets(texts)
                 n = np.diff(bounds)
                 sums = [np.diff(np.append(np.uint64(0), np.cumsum(textscan.mix(hashes ^ salt)))[bounds]).view(np.int64)

@@ -29,7 +29,6 @@ from caseledger.session import checkpoint_root
 CAPACITY = 2048
 END_ID = 0
 ROUNDS = 300
-TEXT_BYTES = 1 << 20  # that a task tokenises at once
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -141,7 +140,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_tokenizer(tokenizer_json, end_id)
         for batch in batches:
-            for first, texts in textscan.batches_of(batch.column(1), TEXT_BYTES):
+            for first, texts in textscan.batches_of(batch.column(1)):
                 ids, bounds = encoder.encode(texts)
                 counts = np.diff(bounds)
                 pieces = -(-counts // capacity)
@@ -155,7 +154,6 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
                     [batch.column(0).take(pa.array(first + doc)), pa.array(number, pa.int32()), pa.array(start),
                      pa.array(length), pa.array(crc, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
-            pa.default_memory_pool().release_unused()  # the worker stays when its task has ended
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
 

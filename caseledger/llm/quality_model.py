@@ -36,7 +36,7 @@ def describe_passages(texts: pa.Array, width: int = PASSAGE_WORDS) -> tuple[np.n
     """One row of numbers for each run of ``width`` words, and where each text's
     passages begin."""
     rows, counts = [], []
-    for _, part in textscan.batches_of(texts, 2 << 20):
+    for _, part in textscan.batches_of(texts, 1 << 18):
         data, bounds = textscan.text_buffer(part)
         words = textscan.find_words(data, bounds, textscan.NON_SPACE)
         per_text = np.diff(words.bounds)

@@ -118,7 +118,7 @@ def find_words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> Wor
     return Words(start, end, value, np.searchsorted(start, bounds))
 
 
-def batches_of(texts: pa.Array, size: int = 8 << 20) -> Iterator[tuple[int, pa.Array]]:
+def batches_of(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``size`` bytes (a longer text comes alone),
     each with the index of its first text."""
     _, bounds = text_buffer(texts)
@@ -127,6 +127,7 @@ def batches_of(texts: pa.Array, size: int = 8 << 20) -> Iterator[tuple[int, pa.A
         b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + size, "right")) - 1)
         yield a, texts.slice(a, b - a)
         a = b
+    pa.default_memory_pool().release_unused()  # a Python worker outlives its task
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
