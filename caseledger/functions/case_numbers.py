@@ -35,7 +35,7 @@ def serial_text(case_number: Column, subdivision: Column) -> Column:
 
 def serial_number(text: Column) -> Column:
     """Serial text as a number; null unless it is all digits."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
 
 
 def format_case_number(year: Column, prefix: Column, serial: Column, width: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from caseledger.functions.dates import business_days, slash_date
 from caseledger.functions.text import strip_ws
-from caseledger.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 from caseledger.schemas import CALL_COLUMNS
 
 # Schedule divisions a run requests (civil, chancery, probate) and the
@@ -48,18 +47,14 @@ def stored_hashes(court_calls: DataFrame) -> DataFrame:
     return court_calls.select("hash").filter(F.col("hash").isNotNull()).distinct()
 
 
-def append_unseen(calls: DataFrame, court_calls: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def append_unseen(calls: DataFrame, court_calls: DataFrame) -> DataFrame:
     """Rows whose hash equals no non-null stored hash; repeats inside the
     batch are all kept. An anti join on the hash.
 
-    When the batch's distinct hashes provably fit a broadcast, the stored
-    table is only probed with them (a scan, no shuffle of the stored
-    hashes); otherwise the stored hashes are de-duplicated and shuffled."""
+    The stored table is first cut down to the hashes of the batch."""
     stored = court_calls.select("hash")
     wanted = calls.select("hash").filter(F.col("hash").isNotNull()).distinct()
-    if has_at_most(wanted, max_broadcast_rows):
-        stored = stored.join(F.broadcast(wanted), "hash", "left_semi")
+    stored = stored.join(wanted, "hash", "left_semi")
     return calls.join(stored_hashes(stored), "hash", "left_anti").select(*CALL_COLUMNS)
 
 
@@ -72,20 +67,15 @@ def append_unseen_strict(calls: DataFrame, court_calls: DataFrame) -> DataFrame:
     return append_unseen(calls.filter(F.col("hash").isNotNull() & ~blocked), court_calls)
 
 
-def lookup_calendars(calls: DataFrame, court_cases: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_calendars(calls: DataFrame, court_cases: DataFrame) -> DataFrame:
     """Each call's calendar looked up once per case number from the ledger
     (when stored and not ''), else the row's own calendar. Rows, repeats
     included, keep their order-free identity; the distinct case numbers of
     the batch are looked up, then joined back."""
     wanted = calls.select("case_number").filter(F.col("case_number").isNotNull()).distinct()
-    if has_at_most(wanted, max_broadcast_rows):
-        wanted = F.broadcast(wanted)
     found = (court_cases.select("case_number", F.col("calendar").alias("stored_calendar"))
              .filter(F.col("stored_calendar").isNotNull() & (F.col("stored_calendar") != ""))
              .join(wanted, "case_number", "left_semi"))
-    if has_at_most(found, max_broadcast_rows):
-        found = F.broadcast(found)
     out = calls.join(found, "case_number", "left")
     return out.withColumn("calendar", F.coalesce(F.col("stored_calendar"), F.col("calendar"))) \
               .drop("stored_calendar")

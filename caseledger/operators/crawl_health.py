@@ -20,7 +20,7 @@ that no task ever holds a whole crawl: a window inside fixed seq-range
 chunks, plus a carry from a small per-chunk table joined on the keys the
 chunk window is already partitioned by. Placing born numbers into value
 ranges probes the per-chunk bounds table (one row per chunk: total rows /
-chunk size plus one per crawl), which is broadcast while provably small. Exact repeated rows count
+chunk size plus one per crawl). Exact repeated rows count
 once; rows sharing a seq are ordered by fetch time, number, status, liveness.
 """
 
@@ -28,7 +28,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from caseledger.operators.sizing import broadcast_if_small
 from caseledger.session import materialize
 
 # Rows of one crawl handled by one window task (a seq range).
@@ -131,10 +130,7 @@ def replay(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK, misses: bool = True
         w_prev = Window.partitionBy("crawl").orderBy("chunk").rowsBetween(_UNB, -1)
         bounds = bounds.select("crawl", "chunk", "cm", F.max("cm").over(w_prev).alias("cm_prev"))
         born_vals = rows.filter(F.col("born") == 1).select("crawl", F.col("case_number").alias("v"))
-        # One row per (crawl, chunk): broadcast while provably small, else a
-        # shuffle join on the crawl.
-        b = broadcast_if_small(bounds.filter(F.col("cm").isNotNull())
-                               .select(F.col("crawl").alias("b_crawl"), "chunk", "cm", "cm_prev"))
+        b = bounds.filter("cm is not null").select(F.col("crawl").alias("b_crawl"), "chunk", "cm", "cm_prev")
         placed = (born_vals.join(b, (F.col("crawl") == F.col("b_crawl")) & (F.col("cm") >= F.col("v"))
                                  & (F.col("cm_prev").isNull() | (F.col("cm_prev") < F.col("v"))), "inner")
                   .select("crawl", "chunk", "v"))
@@ -191,7 +187,7 @@ def within_budget(fetch_log: DataFrame, limit_s: int, start: Column | None = Non
     fetch unless given. The per-crawl start is an aggregate joined back."""
     if start is None:
         starts = fetch_log.groupBy("crawl").agg(F.min("fetched_at").alias("_start"))
-        joined = fetch_log.join(broadcast_if_small(starts), "crawl", "inner")
+        joined = fetch_log.join(starts, "crawl", "inner")
     else:
         joined = fetch_log.withColumn("_start", start)
     deadline = F.col("_start") + F.make_interval(secs=F.lit(limit_s))

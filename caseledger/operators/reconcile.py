@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from caseledger.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most
 from caseledger.schemas import CASE_COLUMNS
 
 CHANGED, UNCHANGED, UNKNOWN = "changed", "unchanged", "unknown"
 
 
-def rescrape_status(incoming: DataFrame, ledger: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def rescrape_status(incoming: DataFrame, ledger: DataFrame) -> DataFrame:
     """(case_number, status) for every incoming key: 'unknown' when the ledger
     lacks the key or either hash is null, 'changed' when the hashes differ,
     else 'unchanged'.
@@ -21,8 +19,6 @@ def rescrape_status(incoming: DataFrame, ledger: DataFrame,
     """
     inc = incoming.select("case_number", F.col("hash").alias("new_hash"))
     probe = inc.select("case_number")
-    if has_at_most(probe, max_broadcast_rows):
-        probe = F.broadcast(probe)
     stored = (ledger.select("case_number", F.col("hash").alias("old_hash"), F.lit(True).alias("stored"))
               .join(probe, "case_number", "left_semi"))
     j = inc.join(stored, "case_number", "left")
@@ -32,8 +28,7 @@ def rescrape_status(incoming: DataFrame, ledger: DataFrame,
     return j.select("case_number", status.alias("status"))
 
 
-def apply_reconcile(ledger: DataFrame, batch: DataFrame, status: DataFrame, run_ts: Column,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def apply_reconcile(ledger: DataFrame, batch: DataFrame, status: DataFrame, run_ts: Column) -> DataFrame:
     """New ledger snapshot: changed keys take the batch's values (``batch``
     one row per key, case columns already normalised) and
     ``scraped_at = updated_at = run_ts``; unchanged keys get
@@ -43,8 +38,6 @@ def apply_reconcile(ledger: DataFrame, batch: DataFrame, status: DataFrame, run_
          .select("case_number", "status",
                  *[F.col(c).alias("n_" + c) for c in
                    ("filing_date", "division", "case_type", "calendar", "ad_damnum", "court", "hash")]))
-    if has_at_most(b.select("case_number"), max_broadcast_rows):
-        b = F.broadcast(b)
     j = ledger.join(b, "case_number", "left")
     changed = F.col("status") == CHANGED
     touched = F.col("status").isin(CHANGED, UNCHANGED)

@@ -15,7 +15,6 @@ import re
 
 from pyspark.sql import DataFrame, functions as F
 
-from caseledger.operators.sizing import broadcast_if_small
 from caseledger.schemas import CASE_COLUMNS
 from caseledger.session import materialize
 
@@ -63,8 +62,7 @@ def strip_prefixes(df: DataFrame, child: bool) -> DataFrame:
 def resolve_surrogates(child: DataFrame, parent: DataFrame) -> DataFrame:
     """Replace a child's surrogate case_number by the parent's natural one;
     an unmatched surrogate keeps its value."""
-    keys = broadcast_if_small(parent.select(F.col("_key").cast("string").alias("_pk"),
-                                            F.col("case_number").alias("_natural")))
+    keys = parent.select(F.col("_key").cast("string").alias("_pk"), F.col("case_number").alias("_natural"))
     j = child.join(keys, child.case_number == keys._pk, "left")
     return j.withColumn("case_number", F.coalesce(F.col("_natural"), F.col("case_number"))) \
             .drop("_pk", "_natural")

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from caseledger.functions.dates import iso_date_lenient, parse_date_lenient, rewrite_slash_date
 from caseledger.operators import dedup, flatten, ledger, quality
 from caseledger.operators.reconcile import CHANGED, apply_reconcile, rescrape_status
-from caseledger.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from caseledger.plans import params
 from caseledger.schemas import CHILD_TABLES, TABLES
-from caseledger.session import new_work_dir
+from caseledger.session import materialize, new_work_dir
 from caseledger.sinks.snapshot import write_parquet
 from caseledger.sources.feeds import keys_from_text, read_key_list
 from caseledger.sources.tables import read_table
@@ -59,8 +58,7 @@ def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, report
 
 
-def load_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
+def load_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str) -> dict[str, DataFrame]:
     """The nightly load of ``records`` (feed-shaped) into ``tables``; writes
     the quarantine report and the five new table versions under ``out_dir``
     and returns them."""
@@ -70,16 +68,15 @@ def load_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Colum
     keys = kept.select("case_number")
     cases = ledger.upsert_cases(
         tables["court_cases"],
-        ledger.batch_cases(kept, rewrite_slash_date(F.col("filing_date"))), run_ts, max_broadcast_rows)
+        ledger.batch_cases(kept, rewrite_slash_date(F.col("filing_date"))), run_ts)
     out = {"court_cases": write_parquet(ledger.fill_subdivision(cases), f"{out_dir}/court_cases")}
     for name, rows in child_rows(kept, rewrite_slash_date).items():
         out[name] = write_parquet(
-            ledger.replace_children(tables[name], rows, keys, max_broadcast_rows), f"{out_dir}/{name}")
+            ledger.replace_children(tables[name], rows, keys), f"{out_dir}/{name}")
     return out
 
 
-def reconcile_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
+def reconcile_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str) -> dict[str, DataFrame]:
     """Reconcile re-fetched ``records`` with ``tables`` by content hash.
 
     Status is decided once, from the snapshot before any change. Changed
@@ -89,7 +86,7 @@ def reconcile_records(records: DataFrame, tables: dict[str, DataFrame], run_ts:
     """
     good, _ = split_quarantine(records)
     kept = write_parquet(dedup.keep_latest(good), f"{out_dir}/batch")
-    status = write_parquet(rescrape_status(kept, tables["court_cases"], max_broadcast_rows),
+    status = write_parquet(rescrape_status(kept, tables["court_cases"]),
                            f"{out_dir}/status")
     changed_keys = status.filter(F.col("status") == CHANGED).select("case_number")
     changed = kept.join(changed_keys, "case_number", "left_semi")
@@ -99,11 +96,11 @@ def reconcile_records(records: DataFrame, tables: dict[str, DataFrame], run_ts:
             "case_number", F.lit("event_date").alias("column_name"), F.col("date").alias("value")))
     write_parquet(flags.filter(parse_date_lenient(F.col("value")).isNull()), f"{out_dir}/date_flags")
     batch = ledger.batch_cases(kept, iso_date_lenient(F.col("filing_date")))
-    cases = apply_reconcile(tables["court_cases"], batch, status, run_ts, max_broadcast_rows)
+    cases = apply_reconcile(tables["court_cases"], batch, status, run_ts)
     out = {"court_cases": write_parquet(cases, f"{out_dir}/court_cases")}
     for name, rows in child_rows(changed, iso_date_lenient).items():
         out[name] = write_parquet(
-            ledger.replace_children(tables[name], rows, changed_keys, max_broadcast_rows),
+            ledger.replace_children(tables[name], rows, changed_keys),
             f"{out_dir}/{name}")
     return out
 
@@ -120,7 +117,7 @@ def nightly_ingest(spark: SparkSession, root: str) -> DataFrame:
 def targeted_ingest_keys(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
     """Load only feed records whose case number is in ``keys``."""
     feed = read_table(spark, root, "case_feed").join(
-        broadcast_if_small(keys.select("case_number").distinct()), "case_number", "left_semi")
+        keys.select("case_number").distinct(), "case_number", "left_semi")
     out = new_work_dir(spark, "targeted_ingest")
     return load_records(feed, read_ledger(spark, root), params.ts(), out)["court_cases"]
 
@@ -140,14 +137,14 @@ def targeted_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def case_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the latest record of every fed case (dates as given) into court_cases."""
-    kept = dedup.keep_latest(read_table(spark, root, "case_feed"))
+    kept = materialize(dedup.keep_latest(read_table(spark, root, "case_feed")))
     return ledger.upsert_cases(read_table(spark, root, "court_cases"), ledger.batch_cases(kept),
                                params.ts())
 
 
 def children_replace(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored defendants of every fed case by its latest record's."""
-    kept = dedup.keep_latest(read_table(spark, root, "case_feed"))
+    kept = materialize(dedup.keep_latest(read_table(spark, root, "case_feed")))
     rows = flatten.party_rows(kept, "defendants", "defendant")
     return ledger.replace_children(read_table(spark, root, "case_defendants"), rows,
                                    kept.select("case_number"))

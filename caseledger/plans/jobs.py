@@ -17,6 +17,8 @@ from caseledger.operators import calls as calls_ops
 from caseledger.operators import crawl_health, dedup, flatten, frontier, quality, revisit, shaping
 from caseledger.operators.reconcile import rescrape_status as _status
 from caseledger.plans import params
+from caseledger.session import materialize, new_work_dir
+from caseledger.sinks.snapshot import write_parquet
 from caseledger.sources.tables import read_table
 
 
@@ -153,8 +155,11 @@ def record_hash_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Feed records that cannot be loaded (or carry a bad date), with the reason."""
-    return quality.feed_quarantine(read_table(spark, root, "case_feed"))
+    """Feed records that cannot be loaded (or carry a bad date), with the reason.
+    The others are written beside them."""
+    feed, out = read_table(spark, root, "case_feed"), new_work_dir(spark, "feed_quarantine")
+    write_parquet(feed.filter(quality.quarantine_reason().isNull()), f"{out}/loadable")
+    return write_parquet(quality.feed_quarantine(feed), f"{out}/quarantined")
 
 
 # -- hearing schedule --------------------------------------------------------
@@ -192,7 +197,7 @@ def call_worklist(spark: SparkSession, root: str) -> DataFrame:
 # -- reconcile status --------------------------------------------------------
 
 def _incoming(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.keep_latest(read_table(spark, root, "case_feed"))
+    return materialize(dedup.keep_latest(read_table(spark, root, "case_feed").select("case_number", "fetched_at", "hash")))
 
 
 def rescrape_status(spark: SparkSession, root: str) -> DataFrame:

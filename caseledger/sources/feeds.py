@@ -36,7 +36,7 @@ def union_feeds(feeds: list[DataFrame]) -> DataFrame:
 def read_staging_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headerless staging CSV; short rows are filled with null."""
     return (spark.read.schema(schema).option("header", False)
-            .option("mode", "PERMISSIVE").option("multiLine", True).csv(path))
+            .option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"').csv(path))
 
 
 def keys_from_text(spark: SparkSession, text: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseledger.operators import calls as call_ops
 from caseledger.schemas import CALL_FEED, COURT_CALLS
+from caseledger.sources.streams import stream_table
 
 INITIAL_BATCH = -1
 
@@ -27,20 +28,14 @@ def stored_before(spark: SparkSession, table_path: str, batch_id: int) -> DataFr
 
 
 def start_import(spark: SparkSession, source_path: str, table_path: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None):
     """Start the import stream over feed files at ``source_path`` (processes
     what is available, then stops). Returns the StreamingQuery."""
-    reader = spark.readStream.schema(CALL_FEED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    feed = reader.parquet(source_path)
+    feed = stream_table(spark, source_path, CALL_FEED, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         stored = stored_before(batch.sparkSession, table_path, batch_id)
-        new_rows = call_ops.append_unseen(call_ops.project_calls(batch), stored)
+        new_rows = call_ops.append_unseen(call_ops.project_calls(batch.filter("hash is not null")), stored)
         new_rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     return (feed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)

@@ -1,151 +1,44 @@
-"""Crawl alarms over a fetch-log stream, with per-crawl state.
+"""Crawl alarms over a fetch log that arrives as a stream.
 
-Rows may arrive late and in any batch size. The state of a crawl holds the
-next seq to apply, the high-water mark, the outstanding miss and failure
-sets, peaks and the first alarm, plus rows that arrived ahead of a gap.
-Rows are applied strictly in seq order (a crawl's seq counts requests from
-1), so the result equals the batch replay; exact repeats are dropped.
-After every micro-batch the crawls it touched are emitted ("update" mode),
-so an alarm is visible in the batch that completes it. State lives in the
-checkpoint, so a restarted query resumes where it stopped.
+Every micro-batch is stored, and the crawls it touches are replayed from all that
+is stored of them, by the same code as the batch job. So late rows, gaps, repeats
+and rows that share a place in the order need no rules of their own, and no task
+holds the state of a crawl. Alarms are written in the batch that completes them.
+A batch that runs again after a restart rewrites its own files.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from caseledger.operators import crawl_health
 from caseledger.schemas import FETCH_LOG
+from caseledger.sources.streams import stream_table
 
-OUTPUT = T.StructType([
-    T.StructField("crawl", T.LongType()),
-    T.StructField("alarm_seq", T.LongType()),
-    T.StructField("alarm", T.StringType()),
-    T.StructField("peak_misses", T.LongType()),
-    T.StructField("peak_failures", T.LongType()),
-])
-STATE = T.StructType([
-    T.StructField("next_seq", T.LongType()),
-    T.StructField("last", T.StringType()),
-    T.StructField("misses", T.StringType()),
-    T.StructField("failures", T.StringType()),
-    T.StructField("peak_misses", T.LongType()),
-    T.StructField("peak_failures", T.LongType()),
-    T.StructField("alarm_seq", T.LongType()),
-    T.StructField("alarm", T.StringType()),
-    T.StructField("pending", T.StringType()),
-])
-_ROW = ["seq", "fetched_at", "case_number", "http_status", "live"]
-
-
-class CrawlState:
-    """The crawler's bookkeeping for one crawl."""
-
-    def __init__(self, miss_limit: int, failure_limit: int, saved: tuple | None = None):
-        self.miss_limit, self.failure_limit = miss_limit, failure_limit
-        if saved is None:
-            self.next_seq, self.last = 1, None
-            self.misses, self.failures = set(), set()
-            self.peak_misses = self.peak_failures = 0
-            self.alarm_seq, self.alarm = None, None
-            self.pending: list[list] = []
-        else:
-            (self.next_seq, self.last, m, f, self.peak_misses, self.peak_failures,
-             self.alarm_seq, self.alarm, p) = saved
-            self.misses, self.failures = set(json.loads(m)), set(json.loads(f))
-            self.pending = json.loads(p)
-
-    def saved(self) -> tuple:
-        return (self.next_seq, self.last, json.dumps(sorted(self.misses)),
-                json.dumps(sorted(self.failures)), self.peak_misses, self.peak_failures,
-                self.alarm_seq, self.alarm, json.dumps(self.pending))
-
-    def apply(self, seq: int, number: str, status: int, live: bool) -> None:
-        if status == 200:
-            if self.last is None or number >= self.last:
-                self.last = number
-                self.misses = {m for m in self.misses if m > number}
-                if live:
-                    self.failures = set()
-        elif status == 404:
-            if self.last is None or number > self.last:
-                self.misses.add(number)
-        elif status == 500:
-            self.failures.add(number)
-        self.peak_misses = max(self.peak_misses, len(self.misses))
-        self.peak_failures = max(self.peak_failures, len(self.failures))
-        if self.alarm is None:
-            if len(self.misses) > self.miss_limit:
-                self.alarm_seq, self.alarm = seq, "misses"
-            elif len(self.failures) > self.failure_limit:
-                self.alarm_seq, self.alarm = seq, "failures"
-
-    def offer(self, rows: list[list]) -> None:
-        """Buffer new rows, then apply every row whose seq is next in line."""
-        known = {json.dumps(r) for r in self.pending}
-        for r in rows:
-            key = json.dumps(r)
-            if r[0] >= self.next_seq and key not in known:
-                known.add(key)
-                self.pending.append(r)
-        self.pending.sort(key=lambda r: (r[0], r[1], r[2], r[3], r[4]))
-        i = 0
-        while i < len(self.pending) and self.pending[i][0] == self.next_seq:
-            seq = self.next_seq
-            while i < len(self.pending) and self.pending[i][0] == seq:
-                _, _, number, status, live = self.pending[i]
-                self.apply(seq, number, status, live)
-                i += 1
-            self.next_seq = seq + 1
-        self.pending = self.pending[i:]
-
-
-def alarm_updates(fetch_log: DataFrame, miss_limit: int = 50, failure_limit: int = 20) -> DataFrame:
-    """Streaming DataFrame of (crawl, alarm_seq, alarm, peaks) updates."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        crawl = state.get if state.exists else None
-        st = CrawlState(miss_limit, failure_limit, crawl)
-        rows = []
-        for pdf in batches:
-            ts = pdf["fetched_at"].astype("int64") if len(pdf) else pdf["fetched_at"]
-            for seq, t, number, status, live in zip(pdf["seq"], ts, pdf["case_number"],
-                                                    pdf["http_status"], pdf["live"]):
-                rows.append([int(seq), int(t), number, int(status), bool(live)])
-        st.offer(rows)
-        state.update(st.saved())
-        yield pd.DataFrame({"crawl": [key[0]], "alarm_seq": [st.alarm_seq], "alarm": [st.alarm],
-                            "peak_misses": [st.peak_misses], "peak_failures": [st.peak_failures]})
-
-    return (fetch_log.select("crawl", *_ROW).groupBy("crawl")
-            .applyInPandasWithState(step, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout))
+ALARMS = "crawl bigint, alarm_seq bigint, alarm string, peak_misses bigint, peak_failures bigint, batch int"
 
 
 def start_alarms(spark: SparkSession, source_path: str, alarms_path: str, checkpoint: str,
-                 miss_limit: int = 50, failure_limit: int = 20, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None):
-    """Run the alarm stream over fetch-log files; each batch's updates are
-    written to ``<alarms>/batch=<id>`` (idempotent on replay)."""
-    reader = spark.readStream.schema(FETCH_LOG)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    updates = alarm_updates(reader.parquet(source_path), miss_limit, failure_limit)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{alarms_path}/batch={batch_id}")
-
-    return (updates.writeStream.outputMode("update").foreachBatch(sink)
+                 miss_limit: int = 50, failure_limit: int = 20, max_files_per_trigger: int | None = None):
+    """Run the alarm stream over the fetch-log files at ``source_path``; stored rows
+    go to ``<alarms>/log``, alarms to ``<alarms>/alarms``."""
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{alarms_path}/log/batch={batch_id}")
+        stored = session.read.parquet(f"{alarms_path}/log").filter(F.col("batch") <= batch_id)
+        touched = stored.filter(F.col("batch") == batch_id).select("crawl").distinct()
+        log = stored.join(touched, "crawl", "left_semi").drop("batch")
+        alarms = crawl_health.crawl_alarms(crawl_health.replay(log), miss_limit, failure_limit)
+        alarms.write.mode("overwrite").parquet(f"{alarms_path}/alarms/batch={batch_id}")
+
+    return (stream_table(spark, source_path, FETCH_LOG, max_files_per_trigger).writeStream.foreachBatch(replay)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def latest_alarms(spark: SparkSession, alarms_path: str) -> DataFrame:
-    """The newest update of every crawl."""
-    rows = spark.read.parquet(alarms_path)
-    best = rows.groupBy("crawl").agg(F.max_by(F.struct(*OUTPUT.fieldNames()), "batch").alias("r"))
-    return best.select(*[F.col("r")[c].alias(c) for c in OUTPUT.fieldNames()])
+    """The newest alarm row of every crawl."""
+    rows = spark.read.schema(ALARMS).parquet(f"{alarms_path}/alarms")
+    columns = [c for c in rows.columns if c != "batch"]
+    best = rows.groupBy("crawl").agg(F.max_by(F.struct(*columns), "batch").alias("r"))
+    return best.select("r.*")

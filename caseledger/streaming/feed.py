@@ -2,9 +2,9 @@
 
 Every micro-batch is one nightly load (quarantine, latest record per case,
 upsert, child replacement, subdivision fill) with ``run_ts`` = the batch's
-latest fetch time, on top of the previous batch's snapshot. A per-case
-version table (fetched_at, hash of the loaded record) makes late arrivals
-harmless: a record not newer than the loaded one is dropped. Batch ``n``
+latest fetch time, on top of the previous batch's snapshot. The loaded record of
+every case is kept, so that late arrivals are harmless: a new record is chosen
+or dropped by the same rule as within one batch. Batch ``n``
 writes ``<ledger>/batch=<n>/...`` from ``batch=<n-1>`` (or the initial
 tables), so replaying a batch after a restart rewrites identical files.
 """
@@ -14,13 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseledger.operators import dedup, ledger
-from caseledger.operators.sizing import broadcast_if_small
 from caseledger.plans.ingest import LEDGER_TABLES, load_records, split_quarantine
 from caseledger.schemas import CASE_FEED, TABLES
+from caseledger.sources.streams import stream_table
 from caseledger.sinks.snapshot import write_parquet
 
-VERSION_SCHEMA = "case_number string, fetched_at timestamp, hash string"
-
 
 def snapshot_path(ledger_path: str, batch_id: int) -> str:
     return f"{ledger_path}/batch={batch_id}"
@@ -32,27 +30,22 @@ def seed_ledger(tables: dict[str, DataFrame], ledger_path: str) -> None:
     for name in LEDGER_TABLES:
         tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
     spark = tables["court_cases"].sparkSession
-    spark.createDataFrame([], VERSION_SCHEMA).write.mode("overwrite").parquet(f"{base}/versions")
+    spark.createDataFrame([], CASE_FEED).write.mode("overwrite").parquet(f"{base}/versions")
 
 
 def read_snapshot(spark: SparkSession, ledger_path: str, batch_id: int) -> dict[str, DataFrame]:
     base = snapshot_path(ledger_path, batch_id)
     out = {n: spark.read.schema(TABLES[n]).parquet(f"{base}/{n}") for n in LEDGER_TABLES}
-    out["versions"] = spark.read.schema(VERSION_SCHEMA).parquet(f"{base}/versions")
+    out["versions"] = spark.read.schema(CASE_FEED).parquet(f"{base}/versions")
     return out
 
 
 def newer_than_loaded(batch: DataFrame, versions: DataFrame) -> DataFrame:
-    """Records strictly newer than the loaded version of their case (later
-    fetch, or same fetch time and smaller hash); unseen cases pass."""
-    v = versions.select("case_number", F.col("fetched_at").alias("v_ts"), F.col("hash").alias("v_hash"))
-    # The version table holds every loaded case; probe it with the batch's
-    # keys (broadcast while provably small) so only matching versions move.
-    v = v.join(broadcast_if_small(batch.select("case_number").distinct()), "case_number", "left_semi")
-    j = batch.join(v, "case_number", "left")
-    newer = (F.col("v_ts").isNull() | (F.col("fetched_at") > F.col("v_ts"))
-             | ((F.col("fetched_at") == F.col("v_ts")) & (F.col("hash") < F.col("v_hash"))))
-    return j.filter(newer).drop("v_ts", "v_hash")
+    """Records of ``batch`` (one for each case) that win over the loaded one of
+    their case, by the rule that also picks one record within a batch."""
+    loaded = versions.join(batch.select("case_number"), "case_number", "left_semi")
+    both = loaded.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+    return dedup.keep_latest(both).filter("is_new").drop("is_new")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, ledger_path: str) -> None:
@@ -63,25 +56,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, ledger_path: str) -> None:
     run_ts = batch.agg(F.max("fetched_at")).scalar()
     good, _ = split_quarantine(batch)
     fresh = write_parquet(newer_than_loaded(dedup.keep_latest(good), prev["versions"]), f"{out}/fresh")
-    # Quarantined records are reported by the load (quarantine/), fresh ones loaded.
-    load_records(batch.join(fresh.select("case_number", "fetched_at", "hash"),
-                            ["case_number", "fetched_at", "hash"], "left_semi")
-                 .unionByName(batch.filter(ledger.missing_required())), prev, run_ts, out)
-    versions = (prev["versions"].join(fresh.select("case_number"), "case_number", "left_anti")
-                .unionByName(fresh.select("case_number", "fetched_at", "hash")))
+    # The load reports the records that lack a required field, and leaves them out.
+    load_records(fresh.unionByName(batch.filter(ledger.missing_required())), prev, run_ts, out)
+    versions = prev["versions"].join(fresh.select("case_number"), "case_number", "left_anti").unionByName(fresh)
     write_parquet(versions, f"{out}/versions")
 
 
 def start_ingest(spark: SparkSession, source_path: str, ledger_path: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None):
     """Start the feed ingest stream (processes what is available, then stops)."""
-    reader = spark.readStream.schema(CASE_FEED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    feed = reader.parquet(source_path)
+    feed = stream_table(spark, source_path, CASE_FEED, max_files_per_trigger)
     return (feed.writeStream.foreachBatch(lambda df, i: ingest_batch(df, i, ledger_path))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -65,12 +65,10 @@ def upsert_frames(spark):
     return stored, ledger.batch_cases(batch)
 
 
-def test_upsert_rules_and_both_join_paths(spark):
+def test_upsert_rules(spark):
     stored, batch = upsert_frames(spark)
     run = F.lit(RUN).cast("timestamp")
     small = ledger.upsert_cases(stored, batch, run)
-    big = ledger.upsert_cases(stored, batch, run, max_broadcast_rows=0)
-    assert rows(small) == rows(big)
     got = {r.case_number: r for r in small.collect()}
     assert tuple(got["1"]) == case("1", "h1", "2", 1, 0)
     # Stored key: record values, calendar/ad_damnum '' for null, subdivision and scraped_at kept.
@@ -85,9 +83,8 @@ def test_replace_children_keeps_other_cases(spark):
     stored = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "B"), ("9", "orphan")], TABLES["case_defendants"])
     new = spark.createDataFrame([("2", "C"), ("2", "C")], TABLES["case_defendants"])
     keys = spark.createDataFrame([("2",), ("1",)], "case_number string")
-    for bound in (10, 0):
-        got = sorted(tuple(r) for r in ledger.replace_children(stored, new, keys, bound).collect())
-        assert got == [("2", "C"), ("2", "C"), ("9", "orphan")]
+    got = sorted(tuple(r) for r in ledger.replace_children(stored, new, keys).collect())
+    assert got == [("2", "C"), ("2", "C"), ("9", "orphan")]
 
 
 def test_nightly_load_rerun_gives_same_tables(spark):
