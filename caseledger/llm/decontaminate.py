@@ -15,9 +15,11 @@ Repeated items are reported under each of their distinct ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from caseledger.llm import textscan
 
@@ -28,6 +30,7 @@ ITEM_BYTES = 4 << 20
 
 MATCHES = ("struct<n_words:bigint,n_hit:bigint,items:array<bigint>,"
            "spans:array<struct<from_word:bigint,to_word:bigint,from_byte:bigint,to_byte:bigint>>>")
+CLEAN = "struct<text:string,covered:double>"
 
 
 class SuffixAutomaton:
@@ -189,16 +192,27 @@ def _merged(parts: pa.Array) -> pa.Array:
     return pa.array(out, parts.type.value_type)
 
 
-def _matcher(items: list[tuple[int, str]], window: int):
-    """Arrow function over texts; each Python worker builds the automaton once."""
+def _index_of(items: list[tuple[int, str]], window: int) -> Callable[[], ItemIndex]:
+    """The index of ``items``, which each task builds when it first needs it."""
     made: list[ItemIndex] = []
 
-    def match(texts: pa.Array) -> pa.Array:
+    def index() -> ItemIndex:
         if not made:
             made.append(ItemIndex(items, window))
-        return made[0].match(texts)
+        return made[0]
+
+    return index
+
+
+def _matches(shares: list[list[tuple[int, str]]], window: int) -> Column:
+    """``MATCHES`` of the column ``text`` for all shares of the items."""
+
+    def matcher(items: list[tuple[int, str]]) -> Column:
+        index = _index_of(items, window)
+        return F.arrow_udf(lambda texts: index().match(texts), MATCHES)(F.col("text"))
 
-    return F.arrow_udf(match, MATCHES)
+    found = [matcher(items) for items in shares]
+    return found[0] if len(found) == 1 else F.arrow_udf(_merged, MATCHES)(F.array(*found))
 
 
 def item_shares(benchmark: DataFrame, item_bytes: int = ITEM_BYTES) -> list[list[tuple[int, str]]]:
@@ -217,13 +231,11 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, name: str, window: int =
     """``docs`` with a column ``name`` (see ``MATCHES``): how many words the text
     has, how many of them lie in a window of an item, which items, and where
     (byte positions in UTF-8)."""
-    found = [_matcher(items, window)(F.col("text")) for items in item_shares(benchmark, item_bytes)]
-    if len(found) == 1:
-        return docs.withColumn(name, found[0])
-    return docs.withColumn(name, F.arrow_udf(_merged, MATCHES)(F.array(*found)))
+    return docs.withColumn(name, _matches(item_shares(benchmark, item_bytes), window))
 
 
 def _without_spans(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    """Each text without its hit words, and what share of its words they were."""
     out = []
     for text, match in zip(texts.to_pylist(), matches.to_pylist()):
         if match["spans"]:
@@ -232,8 +244,8 @@ def _without_spans(texts: pa.Array, matches: pa.Array) -> pa.Array:
                 kept.append(raw[at: s["from_byte"]])
                 at = s["to_byte"]
             text = b"".join([*kept, raw[at:]]).decode()
-        out.append(text)
-    return pa.array(out, pa.string())
+        out.append({"text": text, "covered": match["n_hit"] / max(match["n_words"], 1)})
+    return pa.array(out, pa.struct([("text", pa.string()), ("covered", pa.float64())]))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -241,8 +253,12 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """``docs`` without the words that lie in windows of test items. A text of
     which they make up more than ``max_coverage`` is dropped. All columns stay;
     texts without a hit, nulls included, are returned as they are."""
-    match = "__item_matches"
-    found = with_matches(docs, benchmark, match, window, item_bytes)
-    kept = found.filter(F.col(match)["n_hit"] <= max_coverage * F.col(match)["n_words"])
-    cut = F.arrow_udf(_without_spans, "string")(F.col("text"), F.col(match))
-    return kept.withColumn("text", cut).select(*docs.columns)
+    shares = item_shares(benchmark, item_bytes)
+    # Called nondeterministic, or Spark would compute it again for the filter.
+    if len(shares) == 1:  # found and cut in one step, so that a task needs one Python worker
+        match = _index_of(shares[0], window)
+        clean = F.arrow_udf(lambda texts: _without_spans(texts, match().match(texts)), CLEAN).asNondeterministic()(F.col("text"))
+    else:
+        clean = F.arrow_udf(_without_spans, CLEAN).asNondeterministic()(F.col("text"), _matches(shares, window))
+    found = docs.withColumn("__clean", clean).filter(F.col("__clean.covered") <= max_coverage)
+    return found.withColumn("text", F.col("__clean.text")).select(*docs.columns)

@@ -9,6 +9,7 @@ a-z), so that comparing words means comparing integers.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -118,6 +119,15 @@ def find_words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> Wor
     return Words(start, end, value, np.searchsorted(start, bounds))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, as a Python worker outlives its task and
+    the executor's other processes need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def batches_of(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``size`` bytes (a longer text comes alone),
     each with the index of its first text."""
@@ -127,7 +137,7 @@ def batches_of(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.A
         b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + size, "right")) - 1)
         yield a, texts.slice(a, b - a)
         a = b
-    pa.default_memory_pool().release_unused()  # a Python worker outlives its task
+    give_back_memory()
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
