@@ -29,8 +29,8 @@ LANGUAGE = "struct<lang:string,score:double,decided:boolean>"
 
 def sample_dictionaries(labelled: DataFrame, docs: int = SAMPLE_DOCS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Dictionary contents by language, the most frequent one first, from rows
-    (doc_id, text, lang). About
-    ``docs`` texts of a language are looked at, picked by a hash of their id."""
+    (doc_id, text, lang). About ``docs`` texts of a language are looked at, picked by
+    a hash of their id."""
     usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
     counts = {r[0]: r[1] for r in usable.groupBy("lang").count().collect()}  # one row for each language
     if not counts:
