@@ -35,7 +35,7 @@ def latest_first_key(df: DataFrame, ts: str = "fetched_at", tiebreak: str = "has
     )
 
 
-def keep_latest(df: DataFrame, key: str = "case_number", ts: str = "fetched_at",
+def keep_latest(df: DataFrame, key: str | list[str] = "case_number", ts: str = "fetched_at",
                 tiebreak: str = "hash") -> DataFrame:
     """One row per ``key``: latest ``ts``, ties by smallest ``tiebreak``.
     All columns of the kept row are returned, in input order.

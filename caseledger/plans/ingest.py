@@ -13,6 +13,7 @@ child replacements, so the feed's de-duplication shuffle runs once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -64,7 +65,12 @@ def load_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Colum
     and returns them."""
     good, report = split_quarantine(records)
     write_parquet(report, f"{out_dir}/quarantine")
-    kept = write_parquet(dedup.keep_latest(good), f"{out_dir}/batch")
+    return load_kept(dedup.keep_latest(good), tables, run_ts, out_dir)
+
+
+def load_kept(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str) -> dict[str, DataFrame]:
+    """Load ``records``, one for each case, whatever delivered them."""
+    kept = write_parquet(records, f"{out_dir}/batch")
     keys = kept.select("case_number")
     cases = ledger.upsert_cases(
         tables["court_cases"],
@@ -107,39 +113,40 @@ def reconcile_records(records: DataFrame, tables: dict[str, DataFrame], run_ts:
 
 # -- jobs ---------------------------------------------------------------------
 
-def nightly_ingest(spark: SparkSession, root: str) -> DataFrame:
+def nightly_ingest(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Load the feed into the ledger; returns the new court_cases version."""
     out = new_work_dir(spark, "nightly_ingest")
     return load_records(read_table(spark, root, "case_feed"), read_ledger(spark, root),
-                        params.ts(), out)["court_cases"]
+                        params.ts(run_ts), out)["court_cases"]
 
 
-def targeted_ingest_keys(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+def targeted_ingest_keys(spark: SparkSession, root: str, keys: DataFrame,
+                         run_ts: datetime | None = None) -> DataFrame:
     """Load only feed records whose case number is in ``keys``."""
     feed = read_table(spark, root, "case_feed").join(
         keys.select("case_number").distinct(), "case_number", "left_semi")
     out = new_work_dir(spark, "targeted_ingest")
-    return load_records(feed, read_ledger(spark, root), params.ts(), out)["court_cases"]
+    return load_records(feed, read_ledger(spark, root), params.ts(run_ts), out)["court_cases"]
 
 
-def targeted_ingest_text(spark: SparkSession, root: str, keys: str) -> DataFrame:
+def targeted_ingest_text(spark: SparkSession, root: str, keys: str, run_ts: datetime | None = None) -> DataFrame:
     """Targeted load for a comma- or line-separated key text."""
-    return targeted_ingest_keys(spark, root, keys_from_text(spark, keys))
+    return targeted_ingest_keys(spark, root, keys_from_text(spark, keys), run_ts)
 
 
-def targeted_ingest(spark: SparkSession, root: str) -> DataFrame:
+def targeted_ingest(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Targeted load of the keys the revisit ranking chose for re-fetch: the
     key-list files written per court are read back as lines."""
     from caseledger.plans.exports import write_refetch_keys
     key_dir = write_refetch_keys(spark, root)
-    return targeted_ingest_keys(spark, root, read_key_list(spark, f"{key_dir}/*/*"))
+    return targeted_ingest_keys(spark, root, read_key_list(spark, f"{key_dir}/*/*"), run_ts)
 
 
-def case_upsert(spark: SparkSession, root: str) -> DataFrame:
+def case_upsert(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Upsert the latest record of every fed case (dates as given) into court_cases."""
     kept = materialize(dedup.keep_latest(read_table(spark, root, "case_feed")))
     return ledger.upsert_cases(read_table(spark, root, "court_cases"), ledger.batch_cases(kept),
-                               params.ts())
+                               params.ts(run_ts))
 
 
 def children_replace(spark: SparkSession, root: str) -> DataFrame:
@@ -150,8 +157,8 @@ def children_replace(spark: SparkSession, root: str) -> DataFrame:
                                    kept.select("case_number"))
 
 
-def rescrape_reconcile(spark: SparkSession, root: str) -> DataFrame:
+def rescrape_reconcile(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
     """Reconcile the feed as re-fetched records; returns the new court_cases."""
     out = new_work_dir(spark, "rescrape_reconcile")
     return reconcile_records(read_table(spark, root, "case_feed"), read_ledger(spark, root),
-                             params.ts(), out)["court_cases"]
+                             params.ts(run_ts), out)["court_cases"]

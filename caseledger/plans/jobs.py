@@ -7,6 +7,8 @@ the session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from caseledger.functions.case_numbers import derive_subdivision
@@ -77,23 +79,24 @@ def change_rate_estimate(spark: SparkSession, root: str) -> DataFrame:
     return revisit.change_rate(read_table(spark, root, "court_cases"))
 
 
-def revisit_priority_scores(spark: SparkSession, root: str) -> DataFrame:
+def revisit_priority_scores(spark: SparkSession, root: str, now: datetime | None = None,
+                            w: float = revisit.PRIOR_WEIGHT) -> DataFrame:
     """Staleness score of every stored case."""
-    return revisit.priority_scores(read_table(spark, root, "court_cases"), params.ts())
+    return revisit.priority_scores(read_table(spark, root, "court_cases"), params.ts(now), w)
 
 
 def revisit_ranking(spark: SparkSession, root: str, court: str = "civil",
-                    k: int = revisit.REVISIT_BATCH) -> DataFrame:
+                    k: int = revisit.REVISIT_BATCH, now: datetime | None = None,
+                    w: float = revisit.PRIOR_WEIGHT) -> DataFrame:
     """Top-k most stale cases of one court (default civil), ranked."""
-    scores = revisit.priority_scores(read_table(spark, root, "court_cases"), params.ts())
-    return revisit.top_k(scores, court, k)
+    return revisit.top_k(revisit_priority_scores(spark, root, now, w), court, k)
 
 
 def revisit_topk_per_court(spark: SparkSession, root: str,
-                           k: int = revisit.REVISIT_BATCH) -> DataFrame:
+                           k: int = revisit.REVISIT_BATCH, now: datetime | None = None,
+                           w: float = revisit.PRIOR_WEIGHT) -> DataFrame:
     """Top-k most stale cases of every court in one pass."""
-    scores = revisit.priority_scores(read_table(spark, root, "court_cases"), params.ts())
-    return revisit.top_k_per_court(scores, k)
+    return revisit.top_k_per_court(revisit_priority_scores(spark, root, now, w), k)
 
 
 # -- frontier and candidates -------------------------------------------------
@@ -236,10 +239,6 @@ def orphan_children(spark: SparkSession, root: str) -> DataFrame:
 
 # -- crawl health --------------------------------------------------------------
 
-def _replayed(spark: SparkSession, root: str) -> DataFrame:
-    return crawl_health.replay(read_table(spark, root, "fetch_log"))
-
-
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     """Running largest successful case number of each crawl, per fetch."""
     return crawl_health.running_max_success(read_table(spark, root, "fetch_log")).select("crawl", "seq", "last")
@@ -257,9 +256,11 @@ def failure_run_counts(spark: SparkSession, root: str) -> DataFrame:
         .select("crawl", "seq", "case_number", "failures")
 
 
-def crawl_alarms(spark: SparkSession, root: str) -> DataFrame:
+def crawl_alarms(spark: SparkSession, root: str, miss_limit: int = params.MISS_LIMIT,
+                 failure_limit: int = params.FAILURE_LIMIT) -> DataFrame:
     """Where each crawl's run of misses or failures would stop it, and peaks."""
-    return crawl_health.crawl_alarms(_replayed(spark, root), params.MISS_LIMIT, params.FAILURE_LIMIT)
+    replayed = crawl_health.replay(read_table(spark, root, "fetch_log"))
+    return crawl_health.crawl_alarms(replayed, miss_limit, failure_limit)
 
 
 def error_routing_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -267,9 +268,9 @@ def error_routing_counts(spark: SparkSession, root: str) -> DataFrame:
     return crawl_health.error_routing_counts(read_table(spark, root, "fetch_log"))
 
 
-def time_budget_filter(spark: SparkSession, root: str) -> DataFrame:
+def time_budget_filter(spark: SparkSession, root: str, seconds: int = params.TIME_LIMIT_S) -> DataFrame:
     """Fetches of each crawl within the time budget from its first fetch."""
-    return crawl_health.within_budget(read_table(spark, root, "fetch_log"), params.TIME_LIMIT_S)
+    return crawl_health.within_budget(read_table(spark, root, "fetch_log"), seconds)
 
 
 def rescrape_table_shaping(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from caseledger.functions.case_numbers import derive_subdivision
-from caseledger.operators import coverage, dedup, revisit
+from caseledger.operators import coverage, dedup, history, revisit
 from caseledger.operators.reconcile import CHANGED, UNKNOWN, rescrape_status
 from caseledger.schemas import CASE_COLUMNS, CHILD_TABLES
 from caseledger.session import materialize, new_work_dir
@@ -58,6 +58,11 @@ def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return coverage.coverage_gaps(*read_tables(spark, root, "subdivisions", "court_cases", "fetch_log"))
 
 
+def case_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields of a case changed from one fetch to the next."""
+    return history.change_history(read_table(spark, root, "case_feed"))
+
+
 def ledger_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write the ledger as one nested JSON document for each case; returns the
     documents."""

@@ -103,6 +103,18 @@ FETCH_LOG = T.StructType([
     T.StructField("live", T.BooleanType()),
 ])
 
+# Result pages of the hearing schedule, as fetched.
+CALL_PAGES = T.StructType([
+    T.StructField("division", S),
+    T.StructField("court_date", S),
+    T.StructField("page_num", T.IntegerType()),
+    T.StructField("html", S),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
+# Feed files as delivered: one JSON object for each line.
+FEED_LINES = T.StructType([T.StructField("source_file", S), T.StructField("line", S)])
+
 TABLES = {
     "subdivisions": SUBDIVISIONS,
     "court_cases": COURT_CASES,
@@ -115,6 +127,8 @@ TABLES = {
     "call_feed": CALL_FEED,
     "court_calls": COURT_CALLS,
     "fetch_log": FETCH_LOG,
+    "call_pages": CALL_PAGES,
+    "feed_lines": FEED_LINES,
 }
 
 # The four child tables of a case: table, its value column, and the record

@@ -26,6 +26,20 @@ def read_feed_json_array(spark: SparkSession, paths: str | list[str],
             .withColumn("source_file", F.input_file_name()))
 
 
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with the case ``record`` that each ``line`` holds: null unless the
+    line is one complete JSON object. Keys may come in any order, unknown ones are
+    ignored and missing ones are null."""
+    # Spark reads an object and ignores what follows it. As the only item of a list
+    # and as the value of a key, a line can't have anything before or after it.
+    strict = {"allowSingleQuotes": "false"}
+    line = F.col("line")
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(CASE_RECORD), strict)
+    held = F.from_json(F.concat(F.lit('{"record":'), line, F.lit("}")), "record struct<case_number:string>", strict)
+    complete = (F.size(listed) == 1) & held["record"].isNotNull()
+    return lines.withColumn("record", F.when(complete, F.get(listed, F.lit(0))))
+
+
 def union_feeds(feeds: list[DataFrame]) -> DataFrame:
     """Concatenate deliveries by column name, never by position; every row kept."""
     if not feeds:
@@ -36,7 +50,8 @@ def union_feeds(feeds: list[DataFrame]) -> DataFrame:
 def read_staging_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headerless staging CSV; short rows are filled with null."""
     return (spark.read.schema(schema).option("header", False)
-            .option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"').csv(path))
+            .option("mode", "PERMISSIVE").option("multiLine", True).option("lineSep", "\n")
+            .option("escape", '"').csv(path))
 
 
 def keys_from_text(spark: SparkSession, text: str) -> DataFrame:
@@ -63,4 +78,3 @@ def feed_by_name(feed: DataFrame, columns: list[str] | None = None) -> DataFrame
     """Project a feed to the stored feed column order."""
     cols = columns or [f.name for f in CASE_FEED.fields]
     return feed.select(*[F.col(c) for c in cols])
-
