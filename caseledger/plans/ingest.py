@@ -59,26 +59,28 @@ def split_quarantine(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, report
 
 
-def load_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str) -> dict[str, DataFrame]:
+def load_records(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str,
+                 save: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The nightly load of ``records`` (feed-shaped) into ``tables``; writes
     the quarantine report and the five new table versions under ``out_dir``
-    and returns them."""
+    and returns them. ``save`` may write the versions, by name, elsewhere."""
     good, report = split_quarantine(records)
     write_parquet(report, f"{out_dir}/quarantine")
-    return load_kept(dedup.keep_latest(good), tables, run_ts, out_dir)
+    return load_kept(dedup.keep_latest(good), tables, run_ts, out_dir, save)
 
 
-def load_kept(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str) -> dict[str, DataFrame]:
+def load_kept(records: DataFrame, tables: dict[str, DataFrame], run_ts: Column, out_dir: str,
+              save: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Load ``records``, one for each case, whatever delivered them."""
+    save = save or (lambda name, rows: write_parquet(rows, f"{out_dir}/{name}"))
     kept = write_parquet(records, f"{out_dir}/batch")
     keys = kept.select("case_number")
     cases = ledger.upsert_cases(
         tables["court_cases"],
         ledger.batch_cases(kept, rewrite_slash_date(F.col("filing_date"))), run_ts)
-    out = {"court_cases": write_parquet(ledger.fill_subdivision(cases), f"{out_dir}/court_cases")}
+    out = {"court_cases": save("court_cases", ledger.fill_subdivision(cases))}
     for name, rows in child_rows(kept, rewrite_slash_date).items():
-        out[name] = write_parquet(
-            ledger.replace_children(tables[name], rows, keys), f"{out_dir}/{name}")
+        out[name] = save(name, ledger.replace_children(tables[name], rows, keys))
     return out
 
 

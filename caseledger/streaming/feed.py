@@ -2,16 +2,20 @@
 
 Every micro-batch is one nightly load (quarantine, latest record per case,
 upsert, child replacement, subdivision fill) with ``run_ts`` = the batch's
-latest fetch time, on top of the previous batch's snapshot. The loaded record of
-every case is kept, so that late arrivals are harmless: a new record is chosen
-or dropped by the same rule as within one batch. Batch ``n``
-writes ``<ledger>/batch=<n>/...`` from ``batch=<n-1>`` (or the initial
-tables), so replaying a batch after a restart rewrites identical files.
+latest fetch time. The loaded record of every case is kept, so that late arrivals
+are harmless: a new record is chosen or dropped by the same rule as within one
+batch.
+
+The ledger is split into buckets by case number. Batch ``n`` reads and writes only
+the buckets of its cases, as ``<ledger>/<table>/batch=<n>/bucket=<b>``, and lists
+them in ``<ledger>/buckets/batch=<n>`` when all is written. A snapshot takes each
+bucket from the last batch that wrote it, so replaying a batch after a restart
+rewrites the same files and no others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from caseledger.operators import dedup, ledger
 from caseledger.plans.ingest import LEDGER_TABLES, load_records, split_quarantine
@@ -19,25 +23,55 @@ from caseledger.schemas import CASE_FEED, TABLES
 from caseledger.sources.streams import stream_table
 from caseledger.sinks.snapshot import write_parquet
 
+# What a ledger is made of; ``versions`` are the loaded records.
+SNAPSHOT = {name: TABLES[name] for name in LEDGER_TABLES} | {"versions": CASE_FEED}
+# Buckets of a new ledger. A large one needs so many that a bucket is quickly rewritten.
+BUCKETS = 8
 
-def snapshot_path(ledger_path: str, batch_id: int) -> str:
-    return f"{ledger_path}/batch={batch_id}"
 
+def bucket_of(buckets: int) -> Column:
+    return F.pmod(F.hash("case_number"), F.lit(buckets)).cast("int")
 
-def seed_ledger(tables: dict[str, DataFrame], ledger_path: str) -> None:
-    """Write the starting tables as batch -1 with an empty version table."""
-    base = snapshot_path(ledger_path, -1)
-    for name in LEDGER_TABLES:
-        tables[name].write.mode("overwrite").parquet(f"{base}/{name}")
+
+def write_buckets(df: DataFrame, ledger_path: str, name: str, batch_id: int, buckets: int) -> None:
+    """Write the rows of ``df`` as what batch ``batch_id`` leaves in their buckets."""
+    (df.withColumn("bucket", bucket_of(buckets)).hint("rebalance", "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{ledger_path}/{name}/batch={batch_id}"))
+
+
+def seed_ledger(tables: dict[str, DataFrame], ledger_path: str, buckets: int = BUCKETS) -> None:
+    """Write the starting tables as batch -1, with no loaded records. Missing
+    subdivisions are filled here, as a batch fills only those of its own buckets."""
     spark = tables["court_cases"].sparkSession
-    spark.createDataFrame([], CASE_FEED).write.mode("overwrite").parquet(f"{base}/versions")
+    tables = tables | {"court_cases": ledger.fill_subdivision(tables["court_cases"])}
+    for name in SNAPSHOT:
+        rows = tables[name] if name in tables else spark.createDataFrame([], SNAPSHOT[name])
+        write_buckets(rows, ledger_path, name, -1, buckets)
+    write_parquet(spark.range(buckets).select(F.col("id").cast("int").alias("bucket")), f"{ledger_path}/buckets/batch=-1")
+
+
+def bucket_versions(spark: SparkSession, ledger_path: str, batch_id: int) -> dict[int, int]:
+    """For every bucket, the last batch up to ``batch_id`` that wrote it."""
+    written = spark.read.schema("bucket int, batch int").parquet(f"{ledger_path}/buckets").filter(F.col("batch") <= batch_id)
+    return dict(written.groupBy("bucket").agg(F.max("batch")).collect())
 
 
-def read_snapshot(spark: SparkSession, ledger_path: str, batch_id: int) -> dict[str, DataFrame]:
-    base = snapshot_path(ledger_path, batch_id)
-    out = {n: spark.read.schema(TABLES[n]).parquet(f"{base}/{n}") for n in LEDGER_TABLES}
-    out["versions"] = spark.read.schema(CASE_FEED).parquet(f"{base}/versions")
-    return out
+def read_snapshot(spark: SparkSession, ledger_path: str, batch_id: int, only: set[int] | None = None) -> dict[str, DataFrame]:
+    """The tables as batch ``batch_id`` left them, or ``only`` some buckets of them."""
+    by_batch: dict[int, list[int]] = {}
+    for bucket, batch in bucket_versions(spark, ledger_path, batch_id).items():
+        if only is None or bucket in only:
+            by_batch.setdefault(batch, []).append(bucket)
+    current = F.lit(False)
+    for batch, own in sorted(by_batch.items()):
+        current = current | ((F.col("batch") == batch) & F.col("bucket").isin(own))
+
+    def read(name: str) -> DataFrame:
+        columns = SNAPSHOT[name].fieldNames()
+        stored = T.StructType([*SNAPSHOT[name], T.StructField("batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+        return spark.read.schema(stored).parquet(f"{ledger_path}/{name}").filter(current).select(*columns)
+
+    return {name: read(name) for name in SNAPSHOT}
 
 
 def newer_than_loaded(batch: DataFrame, versions: DataFrame) -> DataFrame:
@@ -50,16 +84,23 @@ def newer_than_loaded(batch: DataFrame, versions: DataFrame) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, batch_id: int, ledger_path: str) -> None:
     spark = batch.sparkSession
-    prev = read_snapshot(spark, ledger_path, batch_id - 1)
-    out = snapshot_path(ledger_path, batch_id)
-    batch = write_parquet(batch, f"{out}/input")
+    work = f"{ledger_path}/loads/batch={batch_id}"
+    batch = write_parquet(batch, f"{work}/input")
     run_ts = batch.agg(F.max("fetched_at")).scalar()
     good, _ = split_quarantine(batch)
-    fresh = write_parquet(newer_than_loaded(dedup.keep_latest(good), prev["versions"]), f"{out}/fresh")
+    buckets = len(bucket_versions(spark, ledger_path, -1))
+    touched = good.select(bucket_of(buckets).alias("bucket")).distinct()
+    prev = read_snapshot(spark, ledger_path, batch_id - 1, {r.bucket for r in touched.collect()})
+
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        write_buckets(rows, ledger_path, name, batch_id, buckets)
+        return rows
+
+    fresh = write_parquet(newer_than_loaded(dedup.keep_latest(good), prev["versions"]), f"{work}/fresh")
     # The load reports the records that lack a required field, and leaves them out.
-    load_records(fresh.unionByName(batch.filter(ledger.missing_required())), prev, run_ts, out)
-    versions = prev["versions"].join(fresh.select("case_number"), "case_number", "left_anti").unionByName(fresh)
-    write_parquet(versions, f"{out}/versions")
+    load_records(fresh.unionByName(batch.filter(ledger.missing_required())), prev, run_ts, work, save)
+    save("versions", prev["versions"].join(fresh.select("case_number"), "case_number", "left_anti").unionByName(fresh))
+    write_parquet(touched, f"{ledger_path}/buckets/batch={batch_id}")
 
 
 def start_ingest(spark: SparkSession, source_path: str, ledger_path: str, checkpoint: str,
@@ -71,19 +112,12 @@ def start_ingest(spark: SparkSession, source_path: str, ledger_path: str, checkp
 
 
 def last_batch(spark: SparkSession, ledger_path: str) -> int:
-    """Greatest batch id whose version table was written (the last step of a batch)."""
+    """Greatest batch id that was written to the end."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(ledger_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [-1]
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "versions/_SUCCESS")):
-            ids.append(int(name[len("batch="):]))
-    return max(ids)
+    path = jvm.org.apache.hadoop.fs.Path(f"{ledger_path}/buckets/batch=*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max(int(status.getPath().getParent().getName()[len("batch="):]) for status in done)
 
 
 def current_cases(spark: SparkSession, ledger_path: str, batch_id: int) -> DataFrame:
     return read_snapshot(spark, ledger_path, batch_id)["court_cases"]
-

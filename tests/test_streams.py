@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import Window, functions as F
 
-from caseledger.operators import calls as call_ops
+from caseledger.operators import calls as call_ops, ledger
 from caseledger.plans import ingest, params
 from caseledger.sources.tables import read_table
 from caseledger.streaming import calls as call_stream
@@ -51,6 +51,22 @@ def test_feed_stream_with_late_older_fetches_and_restart(spark, odd_dir):
         assert bag(got[name], got[name].columns) == bag(batch[name], got[name].columns), name
 
 
+def test_feed_stream_rewrites_only_the_buckets_of_its_cases(spark, odd_dir):
+    feed = read_table(spark, odd_dir, "case_feed").filter(~ledger.missing_required())
+    path = tempfile.mkdtemp(prefix="feed-buckets-")
+    feed_stream.seed_ledger(ingest.read_ledger(spark, odd_dir), path, buckets=5)
+    number = feed.agg(F.min("case_number")).first()[0]
+    feed_stream.ingest_batch(feed.filter(F.col("case_number") == number), 0, path)
+    for name in feed_stream.SNAPSHOT:
+        assert len([d for d in os.listdir(f"{path}/{name}/batch=0") if d.startswith("bucket=")]) <= 1, name
+    assert feed_stream.last_batch(spark, path) == 0
+    before, after = (feed_stream.read_snapshot(spark, path, n) for n in (-1, 0))
+    for name in ingest.LEDGER_TABLES:
+        others = [bag(t[name].filter(F.col("case_number") != number), t[name].columns) for t in (before, after)]
+        assert others[0] == others[1], name
+    assert after["versions"].select("case_number").collect() == [(number,)]
+
+
 def test_call_stream_appends_each_hash_once_across_restarts(spark, odd_dir):
     feed = read_table(spark, odd_dir, "call_feed")
     stored = read_table(spark, odd_dir, "court_calls")
