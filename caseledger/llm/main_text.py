@@ -2,11 +2,13 @@
 
 Markup is stripped: every block element gives one line of text, and every
 boundary of a container gives an empty line. Containers that name themselves as
-navigation, adverts, forms, comments and the like are left out. Over the lines
-that remain, text lengths are summed in a sliding window. A stretch begins where
-the sum surges above nothing and ends where it dives back; stretches that come
-near the page's densest one are the main text. Inside an ``article`` or ``main``
-element there are no empty lines, so it is one stretch, short lines included.
+navigation, adverts, forms, comments and the like are left out. Over the lines that remain, text lengths are summed in a sliding window. A stretch begins where the sum surges above
+nothing and ends where it dives back; stretches that come near the page's densest
+one are the main text.
+
+``article`` and ``main`` elements are hints: a stretch begins and ends with them,
+there are no empty lines inside, and their text weighs more. They can mark
+teasers, so text outside them wins where it is much denser.
 
 A null or empty page has an empty text.
 """
@@ -14,7 +16,9 @@ A null or empty page has an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -22,17 +26,22 @@ from pyspark.sql import Column, functions as F
 WINDOW = 3
 # Least share of the densest window that a stretch's densest window has to have.
 DENSITY = 0.3
+# What a character inside an article or main element counts.
+MARKED_WEIGHT = 1.5
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+)>"
     r"|</?[a-zA-Z!?][^<>]*+>?", re.S)
 UNSEEN = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "select"}
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "button"}
+ASIDE = {"nav", "footer", "aside", "dialog", "menu", "button"}
 MAIN = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 LINES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "tr", "hr"}
+# Elements whose end tag may be missing, and the tags that end them (of a paragraph, all blocks).
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
+            "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}}
 # Words in the class, id or role of a container that isn't part of the article.
 NOT_MAIN = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|overlay"
@@ -42,34 +51,60 @@ NOT_MAIN = re.compile(
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """A page's lines of text, '' for empty ones, and whether they are from
-    elements that mark the article."""
-    lines: list[tuple[str, bool]] = []
+class Line(NamedTuple):
+    text: str  # '' for an empty line
+    marked: bool = False  # inside an article or main element
+    title: bool = False
+
+
+class Element:
+    """An open or closed block element, and which lines it has."""
+
+    def __init__(self, name: str, line: int, outer: Element | None) -> None:
+        self.name, self.first, self.last = name, line, 0
+        self.outer = outer  # the innermost container around it that is left out
+
+
+def page_lines(html: str) -> list[Line]:
+    """A page's lines without those of containers that are left out."""
+    lines: list[Line] = []
     text: list[str] = []
-    at = inside = 0
-    skipped, depth = "", 0  # the element that is being left out, and how deep in others of its name
+    opened: list[Element] = []
+    names: Counter[str] = Counter()  # of the open elements
+    asides: list[Element] = []
+    outer: Element | None = None
+    at = 0
 
     def end_line() -> None:
         line = " ".join(unescape("".join(text)).split())
-        if line:
-            lines.append((line, inside > 0))
         text.clear()
+        if line:
+            inside = bool(names["article"] or names["main"])
+            lines.append(Line(line, inside, inside and names["h1"] > 0))
+
+    def gap(name: str) -> None:
+        if name in MAIN and not names["article"]:
+            lines.extend([Line("")] * WINDOW)
+        elif name not in LINES and not names["article"] and not names["main"]:
+            lines.append(Line(""))
+
+    def close() -> None:
+        nonlocal outer
+        e = opened.pop()
+        names[e.name] -= 1
+        gap(e.name)
+        if e is outer:
+            e.last = len(lines)
+            asides.append(e)
+            outer = e.outer
 
     while tag := TAG.search(html, at):
-        if not skipped:
-            text.append(html[at: tag.start()])
+        text.append(html[at: tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
             continue
         closing = bool(tag["close"])
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
         if name in UNSEEN:
             end = None if closing else re.compile(f"</{re.escape(name)}\\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else at
@@ -80,22 +115,39 @@ def page_lines(html: str) -> tuple[list[str], bool]:
             text.append(" ")
             continue
         end_line()
-        if name in MAIN:
-            inside = max(0, inside + (-1 if closing else 1))
-        elif not closing and not tag["rest"].endswith("/") and name not in ("html", "body"):
-            names = " ".join("".join(m) for m in NAMED.findall(tag["rest"]))
-            if name in ASIDE or name == "header" and not inside or names and NOT_MAIN.search(names):
-                skipped, depth = name, 1
-        if name not in LINES and not inside:
-            lines.append(("", False))
-    if not skipped:
-        text.append(html[at:])
-        end_line()
-    marked = [line for line, main in lines if main]
-    return (marked, True) if marked else ([line for line, _ in lines], False)
-
-
-def dense_stretches(lengths: list[int], window: int = WINDOW, density: float = DENSITY) -> list[tuple[int, int]]:
+        if closing:
+            while names[name]:  # whatever is still open inside it ends as well
+                last = opened[-1].name
+                close()
+                if last == name:
+                    break
+            continue
+        while opened and (opened[-1].name == "p" or name in ENDED_BY.get(opened[-1].name, ())):
+            close()
+        gap(name)
+        if name == "hr" or tag["rest"].endswith("/"):
+            continue
+        called = " ".join("".join(m) for m in NAMED.findall(tag["rest"]))
+        named = bool(called and NOT_MAIN.search(called))
+        certain = name in ASIDE or name == "header" and not names["article"] and not names["main"]
+        e = Element(name, len(lines), outer)
+        if name not in MAIN and name not in ("html", "body") and (certain or named or name == "form"):
+            outer = e
+        opened.append(e)
+        names[name] += 1
+    text.append(html[at:])
+    end_line()
+    while opened:
+        close()
+    kept, at = [], len(lines)
+    for e in reversed(asides):  # outer ones first, from the page's end
+        if e.last <= at:
+            kept.append(lines[e.last: at])
+            at = e.first
+    return [line for part in reversed([*kept, lines[:at]]) for line in part]
+
+
+def dense_stretches(lengths: list[float], window: int = WINDOW, density: float = DENSITY) -> list[tuple[int, int]]:
     """First and last line (exclusive) of every stretch between a surge and a dive
     of the text lengths whose densest window is near the densest of all."""
     sums = [sum(lengths[i: i + window]) for i in range(len(lengths))]
@@ -111,10 +163,17 @@ def dense_stretches(lengths: list[int], window: int = WINDOW, density: float = D
 
 
 def main_text(html: str | None) -> str:
-    lines, marked = page_lines(html or "")
-    if not marked:
-        lines = [x for a, b in dense_stretches([len(x) for x in lines]) for x in lines[a:b] if x]
-    return "\n".join(lines)
+    lines = page_lines(html or "")
+    weights = [len(x.text) * (MARKED_WEIGHT if x.marked else 1) for x in lines]
+    dense = set(dense_stretches(weights))
+    kept: list[tuple[int, int]] = []
+    follows = False
+    for a, b in reversed(dense_stretches(weights, density=0)):
+        # A title that stands in the main element before the article belongs to it.
+        follows = (a, b) in dense or follows and any(x.title for x in lines[a:b])
+        if follows:
+            kept.append((a, b))
+    return "\n".join(x.text for a, b in reversed(kept) for x in lines[a:b] if x.text)
 
 
 def main_text_of(html: Column) -> Column:

@@ -132,6 +132,19 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+LONG = ("long text " * 30).strip()
+
+
+@pytest.mark.parametrize("html, text", [
+    (page(f"<article><h3>Read on</h3><p>a teaser</p></article><div><p>{LONG}</p><p>short</p></div>"
+          "<article><h3>More</h3><p>another</p></article>"), f"{LONG}\nshort"),
+    (page(f"<main><h1>Title</h1><p>by x</p><article><p>{LONG}</p><div><div><div><p>end</p></div></div></div></article>"
+          "<article>a teaser</article></main>"), f"Title\nby x\n{LONG}\nend"),
+])
+def test_marked_elements_are_part_of_the_line_distribution(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_languages_are_told_apart():
     rng = random.Random(7)
     words = {lang: ["".join(rng.choice(letters) for _ in range(rng.randrange(2, 8))) for _ in range(300)]
