@@ -2,7 +2,9 @@
 
 Markup is stripped: every block element gives one line of text, and every
 boundary of a container gives an empty line. Containers that name themselves as
-navigation, adverts, forms, comments and the like are left out. Over the lines that remain, text lengths are summed in a sliding window. A stretch begins where the sum surges above
+navigation, adverts, forms, comments and the like are left out, unless they hold
+the article or most of the page's text. Over the lines that remain, text lengths
+are summed in a sliding window. A stretch begins where the sum surges above
 nothing and ends where it dives back; stretches that come near the page's densest
 one are the main text.
 
@@ -28,6 +30,9 @@ WINDOW = 3
 DENSITY = 0.3
 # What a character inside an article or main element counts.
 MARKED_WEIGHT = 1.5
+# A container that names itself as something else is kept for its text only if it has
+# so many times the text of the article outside it.
+OUTWEIGHS = 4
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+)>"
@@ -37,7 +42,8 @@ ASIDE = {"nav", "footer", "aside", "dialog", "menu", "button"}
 MAIN = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
-          "var", "wbr"}
+          "var", "wbr",
+          "area", "base", "col", "embed", "input", "link", "meta", "param", "source", "track"}
 LINES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "tr", "hr"}
 # Elements whose end tag may be missing, and the tags that end them (of a paragraph, all blocks).
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -58,11 +64,39 @@ class Line(NamedTuple):
 
 
 class Element:
-    """An open or closed block element, and which lines it has."""
-
-    def __init__(self, name: str, line: int, outer: Element | None) -> None:
-        self.name, self.first, self.last = name, line, 0
-        self.outer = outer  # the innermost container around it that is left out
+    """An open or closed block element, and which lines and characters it has."""
+
+    def __init__(self, name: str, line: int, char: int, named: bool, outer: Element | None, certain: bool) -> None:
+        self.name, self.first, self.begin, self.named = name, line, char, named
+        self.last = self.end = 0
+        self.outer = outer  # the innermost container around it that may be left out
+        self.certain = certain  # left out whatever it holds
+        self.own = 0  # characters that are in no such container inside it
+
+
+def left_out(asides: list[Element], marked: list[Element], total: int) -> list[Element]:
+    """Those of ``asides`` (inner ones first) that aren't part of the main text."""
+
+    def hidden(e: Element | None) -> bool:
+        while e and not e.certain:
+            e = e.outer
+        return e is not None
+
+    seen = [m for m in marked if m.end > m.begin and not hidden(m.outer)]
+    article = max(seen, key=lambda m: (not m.named, m.name == "article", m.end - m.begin), default=None)
+    out = []
+    for e in asides:
+        holds, others = False, 0
+        if article:
+            holds = e.begin <= article.begin and article.end <= e.end and e.first <= article.first and article.last <= e.last
+            within = article.first <= e.first and e.last <= article.last
+            others = article.end - article.begin - (e.end - e.begin if within else 0)
+        if not e.certain and (holds or 2 * e.own > total and e.own > OUTWEIGHS * others):
+            if e.outer:
+                e.outer.own += e.own
+        else:
+            out.append(e)
+    return out
 
 
 def page_lines(html: str) -> list[Line]:
@@ -72,15 +106,20 @@ def page_lines(html: str) -> list[Line]:
     opened: list[Element] = []
     names: Counter[str] = Counter()  # of the open elements
     asides: list[Element] = []
+    marked: list[Element] = []
     outer: Element | None = None
-    at = 0
+    at = total = 0
 
     def end_line() -> None:
+        nonlocal total
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line:
             inside = bool(names["article"] or names["main"])
             lines.append(Line(line, inside, inside and names["h1"] > 0))
+            total += len(line)
+            if outer:
+                outer.own += len(line)
 
     def gap(name: str) -> None:
         if name in MAIN and not names["article"]:
@@ -92,6 +131,10 @@ def page_lines(html: str) -> list[Line]:
         nonlocal outer
         e = opened.pop()
         names[e.name] -= 1
+        e.end = total
+        if e.name in MAIN:
+            e.last = len(lines)
+            marked.append(e)
         gap(e.name)
         if e is outer:
             e.last = len(lines)
@@ -130,7 +173,7 @@ def page_lines(html: str) -> list[Line]:
         called = " ".join("".join(m) for m in NAMED.findall(tag["rest"]))
         named = bool(called and NOT_MAIN.search(called))
         certain = name in ASIDE or name == "header" and not names["article"] and not names["main"]
-        e = Element(name, len(lines), outer)
+        e = Element(name, len(lines), total, named, outer, certain)
         if name not in MAIN and name not in ("html", "body") and (certain or named or name == "form"):
             outer = e
         opened.append(e)
@@ -140,7 +183,7 @@ def page_lines(html: str) -> list[Line]:
     while opened:
         close()
     kept, at = [], len(lines)
-    for e in reversed(asides):  # outer ones first, from the page's end
+    for e in reversed(left_out(asides, marked, total)):  # outer ones first, from the page's end
         if e.last <= at:
             kept.append(lines[e.last: at])
             at = e.first

@@ -145,6 +145,20 @@ def test_marked_elements_are_part_of_the_line_distribution(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (page(f"<link id='menu-css' href='x'><input class='search-field'><hr class='footer'><article><p>{LONG}</article>"), LONG),
+    (page(f"<div class='layout has-sidebar'><article><p>{LONG}</p></article><div class='sidebar'>side</div></div>"), LONG),
+    (page(f"<div class='layout has-sidebar'><div><p>{LONG}</p></div><div class='sidebar'>side</div></div>"), LONG),
+    (page(f"<form id='search-page'><main><p>{LONG}</p></main></form>"), LONG),
+    (page(f"<main><div><div class='ad'>buy</div><div class='ad'>now</div><ul><li class='share'>a<li>b</ul></div><p>{LONG}</main>"),
+     f"b\n{LONG}"),
+    (page(f"<section><div class='ad'>buy<p>now</section><p>{LONG}</p>"), LONG),
+    (page(f"<article><p>{LONG}</p></article><div id='comments'><article class='comment'>{LONG * 3}</article></div>"), LONG),
+])
+def test_only_side_matter_is_left_out(html, text):
+    assert main_text.main_text(html) == text
+
+
 def test_languages_are_told_apart():
     rng = random.Random(7)
     words = {lang: ["".join(rng.choice(letters) for _ in range(rng.randrange(2, 8))) for _ in range(300)]
