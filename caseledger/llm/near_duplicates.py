@@ -12,11 +12,12 @@
    every two chunks meet.
 
 Two texts of exactly the required similarity are missed with a chance of about
-3 in a million. Texts without words are linked with nothing.
+3 in a million, whatever that similarity is. Texts without words are linked with nothing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,8 @@ from caseledger.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # percent of the shingles of both texts
-BANDS, ROWS = 40, 8
+MISSED = 3e-6  # chance that two texts of just this similarity share no band
+BAND_AGREES = 0.27  # about how often one band of theirs agrees
 # Shingles of a candidate group that are compared in one task.
 TASK_SHINGLES = 400_000
 
@@ -37,6 +39,15 @@ SIGNATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, band
 _ODD = np.uint64(0xA24BAED4963EE407)
 
 
+def banding(similarity: int) -> tuple[int, int]:
+    """How many bands of how many rows find texts of ``similarity`` percent."""
+    rows = max(1, round(math.log(BAND_AGREES) / math.log(similarity / 100)))
+    return math.ceil(math.log(MISSED) / math.log(1 - (similarity / 100) ** rows)), rows
+
+
+BANDS, ROWS = banding(SIMILARITY)
+
+
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = textscan.find_words(*textscan.text_buffer(texts), textscan.NON_SPACE)
     return textscan.shingles(words, SHINGLE_WORDS)
@@ -67,11 +78,12 @@ def band_keys(hashes: np.ndarray, bounds: np.ndarray, bands: int = BANDS, rows:
     return key
 
 
-def sign(docs: DataFrame, similarity: int = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def sign(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``SIGNATURES`` of every text: how many distinct shingles it has, two hashes
     of the whole set, and its bands. Sets so small that one different shingle is
     too much have no bands, as they can only be like equal ones."""
     least = similarity / (100 - similarity)
+    bands, rows = banding(similarity)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,14 +183,14 @@ def confirmed_edges(docs: DataFrame, groups: DataFrame, similarity: int, task_sh
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
-def duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY, bands: int = BANDS, rows: int = ROWS,
+def duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY,
                      task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """For each text of ``docs`` (doc_id, text): ``n_shingles``, and as
     ``component_id`` the smallest doc_id it is linked with, directly or through
     others. Two texts are linked if ``similarity`` percent of all their distinct
     shingles are in both."""
     checkpoint_root(docs.sparkSession)
-    signed = sign(docs, similarity, bands, rows).checkpoint()
+    signed = sign(docs, similarity).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
     classes = (signed.filter("n_shingles > 0").groupBy(*same)
                .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
@@ -193,7 +205,7 @@ def duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY, bands: int =
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
+def keep_first(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` without those that are linked with one of a smaller doc_id."""
-    others = duplicate_groups(docs).filter("doc_id != component_id").select("doc_id")
+    others = duplicate_groups(docs, similarity).filter("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

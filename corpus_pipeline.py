@@ -13,6 +13,7 @@ from caseledger.llm import decontaminate, jobs, near_duplicates, packing, qualit
 from caseledger.llm.tokens import read_tokenizer
 from caseledger.session import new_work_dir
 
+SIMILARITY = 80  # percent of the shingles of near duplicates that are in both
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that keep to the quality rules."""
@@ -28,7 +29,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    return near_duplicates.keep_first(docs)
+    return near_duplicates.keep_first(docs, SIMILARITY)
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

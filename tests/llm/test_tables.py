@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caseledger.llm import (chat, decontaminate, language_id, language_model, near_duplicates, packing, quality_model,
                             quality_rules, token_files)
 from caseledger.llm.components import components
@@ -146,6 +147,16 @@ def test_near_duplicates_are_those_of_brute_force(spark, docs, texts, empty, tas
         assert near_duplicates.duplicate_groups(empty).count() == 0
 
 
+def test_copies_of_80_percent_are_dropped_from_the_corpus(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles, of which the copy lacks 18
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:86]))], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, rows, "").collect()] == [1]
+    assert near_duplicates.keep_first(rows).count() == 2
+    for similarity in (80, 85, 90):
+        bands, size = near_duplicates.banding(similarity)
+        assert (1 - (similarity / 100) ** size) ** bands <= 3e-6
+
+
 def test_components(spark):
     rng = random.Random(4)
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 130)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(40)]
