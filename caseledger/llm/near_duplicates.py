@@ -35,7 +35,7 @@ BAND_AGREES = 0.27  # about how often one band of theirs agrees
 # Shingles of a candidate group that are compared in one task.
 TASK_SHINGLES = 400_000
 
-SIGNATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
+SIGNATURES = "row bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 _ODD = np.uint64(0xA24BAED4963EE407)
 
 
@@ -87,7 +87,7 @@ def sign(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in textscan.batches_of(batch.column(1)):
+            for first, texts in textscan.batches_of(batch.column(2)):
                 hashes, bounds = shingle_sets(texts)
                 n = np.diff(bounds)
                 sums = [np.diff(np.append(np.uint64(0), np.cumsum(textscan.mix(hashes ^ salt)))[bounds]).view(np.int64)
@@ -97,19 +97,19 @@ def sign(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
                 keys = band_keys(hashes[inside], np.append(0, np.cumsum(n[large])), bands, rows)
                 at = np.append(0, np.cumsum(large * bands)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(n), *map(pa.array, sums),
+                    [*(batch.column(k).slice(first, len(texts)) for k in (0, 1)), pa.array(n), *map(pa.array, sums),
                      pa.ListArray.from_arrays(pa.array(at), pa.array(keys.ravel().view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                    ["row", "doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(signatures, SIGNATURES)
+    return docs.select("row", "doc_id", "text").mapInArrow(signatures, SIGNATURES)
 
 
 def candidate_edges(signed: DataFrame) -> DataFrame:
     """Edges (a, b) from each text to the first one in each of its bands."""
-    rows = signed.select("doc_id", F.explode("bands").alias("band"))
-    shared = (rows.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    rows = signed.select("row", F.explode("bands").alias("band"))
+    shared = (rows.groupBy("band").agg(F.min("row").alias("b"), F.max("row").alias("last"))
               .filter("b < last").select("band", "b"))
-    return rows.join(shared, "band").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+    return rows.join(shared, "band").filter("row > b").select(F.col("row").alias("a"), "b").distinct()
 
 
 def similar_pairs(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -143,16 +143,16 @@ def similar_pairs(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, simil
 
 
 def confirmed_edges(docs: DataFrame, groups: DataFrame, similarity: int, task_shingles: int = TASK_SHINGLES) -> DataFrame:
-    """Compare the texts of each candidate group (doc_id, n_shingles, group) on
+    """Compare the texts of each candidate group (row, n_shingles, group) on
     their full sets. Returns edges (a, b) that connect what is similar."""
     sizes = groups.groupBy("group").agg(F.sum("n_shingles").alias("total"))
     chunks = F.greatest(F.ceil(2 * F.col("total") / F.lit(task_shingles)), F.lit(1)).cast("int")
     # Up to two chunks fit into a task; of more, every two meet.
     dealt = (groups.join(sizes.select("group", F.when(chunks > 2, chunks).otherwise(1).alias("chunks")), "group")
-             .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")))
+             .withColumn("own", F.pmod(F.xxhash64("row"), F.col("chunks")).cast("int")))
     others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: (k != F.col("own")) | (F.col("chunks") == 1))
-    meetings = dealt.select("doc_id", "group", "own", F.explode(others).alias("other")).select(
-        "doc_id", "group", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    meetings = dealt.select("row", "group", "own", F.explode(others).alias("other")).select(
+        "row", "group", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meeting, ids, sets = None, [], []
@@ -167,45 +167,69 @@ def confirmed_edges(docs: DataFrame, groups: DataFrame, similarity: int, task_sh
             for first, texts in textscan.batches_of(batch.column("text")):
                 hashes, bounds = shingle_sets(texts)
                 here = zip(*(batch.column(c).slice(first, len(texts)).to_pylist() for c in ("group", "x", "y")))
-                docs_here = batch.column("doc_id").slice(first, len(texts)).to_pylist()
+                docs_here = batch.column("row").slice(first, len(texts)).to_pylist()
                 for k, (doc, now) in enumerate(zip(docs_here, here)):
                     if now != meeting:
                         if ids:
                             yield result()
                         meeting, ids, sets = now, [], []
+                    if ids and ids[-1] == doc:  # a repeated row
+                        continue
                     ids.append(doc)
                     sets.append(hashes[bounds[k]: bounds[k + 1]])
         if ids:
             yield result()
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(meetings, "doc_id")
-    return (texts.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y", "doc_id")
+    texts = docs.select("row", "text").join(meetings, "row")
+    return (texts.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y", "row")
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
-def duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY,
-                     task_shingles: int = TASK_SHINGLES) -> DataFrame:
-    """For each text of ``docs`` (doc_id, text): ``n_shingles``, and as
-    ``component_id`` the smallest doc_id it is linked with, directly or through
-    others. Two texts are linked if ``similarity`` percent of all their distinct
-    shingles are in both."""
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``__row`` that tells rows apart by id and text, as ids can be
+    missing or repeated."""
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+
+
+def linked_rows(docs: DataFrame, similarity: int, task_shingles: int) -> DataFrame:
+    """For each text: ``row``, ``doc_id``, ``n_shingles``, and as ``first`` the
+    (no_id, doc_id, row) of the first row of its group, null for texts without words.
+    Rows without an id come last."""
     checkpoint_root(docs.sparkSession)
+    docs = keyed(docs).select(F.col("__row").alias("row"), F.col("doc_id").cast("bigint"), "text")
     signed = sign(docs, similarity).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
-    classes = (signed.filter("n_shingles > 0").groupBy(*same)
-               .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-               .select(*same, "first.doc_id", "first.bands"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    classes = (signed.filter("n_shingles > 0").groupBy(*same).agg(F.min(F.struct(place.alias("first"), "bands")).alias("m"))
+               .select(*same, "m.first", "m.first.row", "m.bands"))
     classes = classes.checkpoint()
-    groups = components(candidate_edges(classes)).withColumnRenamed("node", "doc_id")
-    sized = groups.join(classes.select("doc_id", "n_shingles"), "doc_id").withColumnRenamed("component", "group")
-    linked = components(confirmed_edges(docs, sized, similarity, task_shingles)).withColumnRenamed("node", "doc_id")
-    named = (classes.select(*same, "doc_id").join(linked, "doc_id", "left")
-             .select(*same, F.coalesce("component", "doc_id").alias("component_id")))
-    return (signed.select("doc_id", *same).join(named, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    groups = components(candidate_edges(classes)).withColumnRenamed("node", "row")
+    sized = groups.join(classes.select("row", "n_shingles"), "row").withColumnRenamed("component", "group")
+    linked = components(confirmed_edges(docs, sized, similarity, task_shingles)).withColumnRenamed("node", "row")
+    firsts = linked.join(classes.select("row", "first"), "row").groupBy("component").agg(F.min("first").alias("group_first"))
+    named = (classes.select(*same, "row", "first").join(linked.join(firsts, "component").select("row", "group_first"), "row", "left")
+             .select(*same, F.coalesce("group_first", "first").alias("first")))
+    return signed.select("row", "doc_id", *same).join(named, same, "left").select("row", "doc_id", "n_shingles", "first")
+
+
+def duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+    """For each text of ``docs`` (doc_id, text): ``n_shingles``, and as
+    ``component_id`` the smallest doc_id it is linked with, directly or through
+    others. Two texts are linked if ``similarity`` percent of all their distinct
+    shingles are in both."""
+    return linked_rows(docs, similarity, task_shingles).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """``docs`` without those that are linked with one of a smaller doc_id."""
-    others = duplicate_groups(docs, similarity).filter("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of linked texts, that of the smallest
+    doc_id, and all texts without words."""
+    rows = linked_rows(docs, similarity, TASK_SHINGLES).filter("first is not null").select(
+        "row", (F.col("row") == F.col("first.row")).alias("kept")).checkpoint()
+    repeated = rows.filter("kept").groupBy("row").count().filter("count > 1").select(F.col("row").alias("__row"))
+    others = rows.filter("not kept").select(F.col("row").alias("__row"))
+    if repeated.isEmpty():
+        return keyed(docs).join(others, "__row", "left_anti").select(*docs.columns)
+    once = keyed(docs).join(others.union(repeated), "__row", "left_anti")
+    again = keyed(docs).join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return once.select(*docs.columns).union(again.select(*docs.columns))

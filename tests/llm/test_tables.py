@@ -157,6 +157,17 @@ def test_copies_of_80_percent_are_dropped_from_the_corpus(spark):
         assert (1 - (similarity / 100) ** size) ** bands <= 3e-6
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rng = random.Random(8)
+    a, b, c, d = (sentence(rng, 120) for _ in range(4))
+    rows = [(None, a), (3, a), (2, a), (None, a + " end"), (5, b), (5, b), (5, c), (None, d), (None, d), (7, None), (7, None)]
+    table = spark.createDataFrame(rows, DOCS).repartition(3)
+    kept = Counter(map(tuple, near_duplicates.keep_first(table).collect()))
+    assert kept == Counter([(2, a), (5, b), (5, c), (None, d), (7, None), (7, None)])
+    found = Counter((r.doc_id, r.component_id) for r in near_duplicates.duplicate_groups(table).collect())
+    assert found == Counter([(None, 2), (3, 2), (2, 2), (None, 2), (5, 5), (5, 5), (5, 5), (None, None), (None, None), (7, 7), (7, 7)])
+
+
 def test_components(spark):
     rng = random.Random(4)
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 130)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(40)]
