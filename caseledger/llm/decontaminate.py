@@ -10,7 +10,8 @@ neighbouring words also stands side by side in some item, since a window can
 lie nowhere else. Most texts never reach the automaton.
 
 Nulls and texts without words have no hits. Items without words never occur.
-Repeated items are reported under each of their distinct ids.
+Repeated items are reported under each of their distinct ids. Passages of items
+without an id are hit as well, but there is no id to report.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ class SuffixAutomaton:
 class ItemIndex:
     """The automaton of some items and what each window in it stands for."""
 
-    def __init__(self, items: list[tuple[int, str]], window: int = WINDOW) -> None:
+    def __init__(self, items: list[tuple[int | None, str]], window: int = WINDOW) -> None:
         self.window = window
         data, bounds = textscan.text_buffer(pa.array([t for _, t in items], pa.string()))
         words = textscan.find_words(data, bounds, textscan.ALNUM)
@@ -95,7 +96,7 @@ class ItemIndex:
         self.pairs = np.unique(pair[same_item[1:]]) if len(ids) > 1 else np.zeros(0, np.int64)
         self.automaton = SuffixAutomaton()
         # window length -> state of the window -> items that hold it
-        self.owners: dict[int, dict[int, set[int]]] = {}
+        self.owners: dict[int, dict[int, set[int | None]]] = {}
         paths = []
         for k, (item, _) in enumerate(items):
             path = ids[words.bounds[k]: words.bounds[k + 1]].tolist()
@@ -166,7 +167,7 @@ class ItemIndex:
             for i, count in enumerate(np.diff(words.bounds).tolist()):
                 spans, items = found.get(i, ((), ()))
                 out.append({
-                    "n_words": count, "n_hit": int(sum(b - a + 1 for a, b in spans)), "items": sorted(items),
+                    "n_words": count, "n_hit": int(sum(b - a + 1 for a, b in spans)), "items": sorted(i for i in items if i is not None),
                     "spans": [{"from_word": int(a - words.bounds[i]), "to_word": int(b - words.bounds[i]),
                                "from_byte": int(words.start[a] - bounds[i]), "to_byte": int(words.end[b] - bounds[i])}
                               for a, b in spans]})
@@ -192,7 +193,7 @@ def _merged(parts: pa.Array) -> pa.Array:
     return pa.array(out, parts.type.value_type)
 
 
-def _index_of(items: list[tuple[int, str]], window: int) -> Callable[[], ItemIndex]:
+def _index_of(items: list[tuple[int | None, str]], window: int) -> Callable[[], ItemIndex]:
     """The index of ``items``, which each task builds when it first needs it."""
     made: list[ItemIndex] = []
 
@@ -204,10 +205,10 @@ def _index_of(items: list[tuple[int, str]], window: int) -> Callable[[], ItemInd
     return index
 
 
-def _matches(shares: list[list[tuple[int, str]]], window: int) -> Column:
+def _matches(shares: list[list[tuple[int | None, str]]], window: int) -> Column:
     """``MATCHES`` of the column ``text`` for all shares of the items."""
 
-    def matcher(items: list[tuple[int, str]]) -> Column:
+    def matcher(items: list[tuple[int | None, str]]) -> Column:
         index = _index_of(items, window)
         return F.arrow_udf(lambda texts: index().match(texts), MATCHES)(F.col("text"))
 
@@ -215,9 +216,9 @@ def _matches(shares: list[list[tuple[int, str]]], window: int) -> Column:
     return found[0] if len(found) == 1 else F.arrow_udf(_merged, MATCHES)(F.array(*found))
 
 
-def item_shares(benchmark: DataFrame, item_bytes: int = ITEM_BYTES) -> list[list[tuple[int, str]]]:
+def item_shares(benchmark: DataFrame, item_bytes: int = ITEM_BYTES) -> list[list[tuple[int | None, str]]]:
     """The items in shares of about ``item_bytes``, each small enough for every task."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").filter("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").filter("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-total // item_bytes)
     if n <= 1:

@@ -74,10 +74,16 @@ def test_item_passages_are_removed(spark, docs, texts, empty, item_bytes):
         "item_id long, text string")
     one = spark.createDataFrame([(100, f"Ünd {sentence(random.Random(2), 20)} ZZ, é! end"), (101, "zz é zz"), (102, None)], DOCS)
     out = {r.doc_id: r.text for r in decontaminate.remove_passages(one, items, item_bytes=item_bytes).collect()}
-    assert out == {100: f"Ünd {sentence(random.Random(2), 20)} ! end", 102: None}
+    assert out == {100: f"Ünd {sentence(random.Random(2), 20)} ! end".replace("aaa", ""), 102: None}
     found = decontaminate.with_matches(docs, items, "m", item_bytes=item_bytes).select("doc_id", "m.n_hit", "m.items").collect()
     hits = {r.doc_id: (r.n_hit, r["items"]) for r in found if r.n_hit}
-    assert hits == ({3: (len(texts[3].split()[:12]), [1])})
+    expected = {}
+    for doc, text in texts.items():
+        words = (text or "").lower().split()
+        places = {k for k, word in enumerate(words) if word == "aaa"} | set(range(12) if doc == 3 else ())
+        if places:
+            expected[doc] = (len(places), [1] if doc == 3 else [])  # "aaa" is an item without an id
+    assert len(expected) > 1 and hits == expected
     assert decontaminate.remove_passages(empty, items).count() == 0
     assert decontaminate.remove_passages(docs, items.limit(0)).count() == docs.count()
 
