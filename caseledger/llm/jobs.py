@@ -83,10 +83,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much better each document is predicted by a model of the documents
     labelled good than by one of all documents (lower is better)."""
-    docs = read(spark, root, "documents")
-    models = language_model.learn_models(docs, read(spark, root, "labels").filter("quality = 1"))
-    scored = docs.select("doc_id", language_model.losses_of(F.col("text"), *models).alias("l"))
-    return scored.select("doc_id", "l.*", (F.col("l.target_loss") - F.col("l.background_loss")).alias("score"))
+    scored = language_model.score(read(spark, root, "documents"), read(spark, root, "labels").filter("quality = 1"))
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Score texts by how much better a model of good text predicts them than a
 model of all text (cross-entropy difference).
 
-Both are bigram models over one vocabulary: the corpus' most frequent words, and
-for all others a class by length. So a model has at most the square of the
-vocabulary's size in counts, whatever the corpus' size, and those are counted
-over every document. Counts of the background are scaled to the target's size
-before smoothing, which makes the losses comparable. No text is scored by models
-that have seen it: documents are dealt into two halves, and each half is scored
-by what was counted in the other.
+Both are bigram models over every word of the corpus, smoothed by how frequent a
+word is overall. Counts of the background are scaled to the target's size before
+smoothing, which makes the losses comparable. No text is scored by counts that it
+is part of: documents are dealt into two halves, and each half is scored by what
+was counted in the other.
+
+The counts grow with the corpus, so they stay spread over the cluster. Word pairs
+are dealt into buckets by their second word; a bucket holds all that is needed to
+count its pairs and to say what each adds to the loss of its texts. Frequent words
+would fill a bucket alone: their counts, and those of frequent pairs, are known to
+every task, and their other pairs are dealt by both words. That changes no result.
 
 A null text, or one without words, has no tokens and a score of 0. The lower
 the score, the more a text is like the target.
@@ -16,147 +20,249 @@ the score, the more a text is like the target.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from caseledger.llm import textscan
+from caseledger.session import new_work_dir
 
-FREQUENT_WORDS = 1000
-LENGTH_CLASSES = 23
 SMOOTHING = 50.0  # tokens' worth of trust in a word's overall frequency
+# Words and pairs that make up this share of the corpus are frequent: at most 2,000 of each.
+FREQUENT = 1 / 2000
+BUCKET_WORDS = 1_000_000
+BATCH_BYTES = 16 << 20
+BOUNDARY = np.uint64(0)  # stands between texts as a word of its own
 
-LOSSES = "struct<n_tokens:bigint,target_loss:double,background_loss:double>"
+# How often something occurs in each half, outside and inside the target.
+SIDES = ["n0", "t0", "n1", "t1"]
+COUNTS = ", ".join(f"{c} bigint" for c in SIDES)
+_PAIR = np.uint64(0xA24BAED4963EE407)
+_LOW = np.uint64((1 << 48) - 1)
 
 
-def frequent_words(docs: DataFrame, size: int = FREQUENT_WORDS) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, ascending."""
+def half() -> Column:
+    """0 or 1, by the document's id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
+
+
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word and the one before it, and which text it is in. A text with words
+    ends with a boundary, and follows one."""
+    words = textscan.find_words(*textscan.text_buffer(texts), textscan.ALNUM)
+    n = np.diff(words.bounds)
+    word = np.insert(words.hash, words.bounds[1:][n > 0], BOUNDARY)
+    return word, np.append(BOUNDARY, word)[:-1], np.repeat(np.arange(len(n)), n + (n > 0))
+
+
+def place_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each value stands in an ascending array, -1 if it doesn't."""
+    if not len(among):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[at] == values, at, -1)
+
+
+def by_side(which: np.ndarray, side: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount(which * 4 + side, minlength=4 * n).reshape(-1, 4)
+
+
+def pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return textscan.mix(word * _PAIR + (before & _LOW))
+
+
+class Frequent(NamedTuple):
+    """Sizes of the corpus, and the counts of what is frequent in it."""
+
+    total: np.ndarray  # of all words, by side
+    vocabulary: int
+    words: np.ndarray
+    word_counts: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+
+    def _models(self, counts: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Counts in the other half than ``side``'s and that half's size, for target and background."""
+        other = 2 - side // 2 * 2
+        row = np.arange(len(side))
+        outside, inside = self.total.reshape(2, 2).T.astype(float)
+        scale = np.where(inside > 0, inside / np.maximum(outside + inside, 1), 1.0)
+        yield counts[row, other + 1], inside[other // 2]
+        yield ((counts[row, other] + counts[row, other + 1]) * scale[other // 2],
+               ((outside + inside) * scale)[other // 2])
+
+    def after(self, counts: np.ndarray, side: np.ndarray) -> list[np.ndarray]:
+        """What a word adds to both losses as the one before another."""
+        return [np.log(n + SMOOTHING) for n, _ in self._models(counts, side)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seen(self, pairs: np.ndarray, words: np.ndarray, side: np.ndarray) -> list[np.ndarray]:
+        """What a pair adds to both losses, by its counts and its second word's."""
+        return [-np.log(pair + SMOOTHING * (word + 0.5) / (size + 0.5 * (self.vocabulary + 1)))
+                for (pair, _), (word, size) in zip(self._models(pairs, side), self._models(words, side))]
+
+
+def count(docs: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """How often each word occurs on each side, or each pair of the words ``among``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in textscan.batches_of(batch.column(0)):
-                words = textscan.find_words(*textscan.text_buffer(texts), textscan.ALNUM)
-                value, n = np.unique(words.hash, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
-
-
-class Vocabulary:
-    """Numbers for words: frequent ones have their own, the rest one by length.
-    The last number stands for the beginning of a text."""
-
-    def __init__(self, frequent: np.ndarray) -> None:
-        self.frequent = frequent
-        self.start = len(frequent) + LENGTH_CLASSES
-        self.size = self.start + 1
-
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every word's number, that of the word before it, and where texts begin."""
-        words = textscan.find_words(*textscan.text_buffer(texts), textscan.ALNUM)
-        ids = len(self.frequent) + np.minimum(words.end - words.start, LENGTH_CLASSES) - 1
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, words.hash), len(self.frequent) - 1)
-            ids = np.where(self.frequent[at] == words.hash, at, ids)
-        before = np.append(self.start, ids)[:-1] if len(ids) else ids
-        first = words.bounds[:-1][np.diff(words.bounds) > 0]
-        before[first] = self.start
-        return ids, before, words.bounds
+            for first, texts in textscan.batches_of(batch.column(2), BATCH_BYTES):
+                word, before, owner = word_pairs(texts)
+                side = batch.column(1).slice(first, len(texts)).to_numpy()[owner]
+                if among is not None:
+                    known = place_in(word, among) >= 0
+                    both = known & np.append(len(known) > 0 and place_in(before[:1], among)[0] >= 0, known)[: len(known)]
+                    word, side = pair_hash(before[both], word[both]), side[both]
+                value, which = np.unique(word, return_inverse=True)
+                n = by_side(which, side, len(value))
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), *(pa.array(n[:, k]) for k in range(4))],
+                                                 ["value", *SIDES])
 
+    return docs.mapInArrow(counted, f"value bigint, {COUNTS}").groupBy("value").agg(*(F.sum(c).alias(c) for c in SIDES))
+
+
+def most_frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    found = counts.filter(sum(F.col(c) for c in SIDES) >= least).collect()
+    table = np.array([tuple(r) for r in found], np.int64).reshape(-1, 5)
+    values = table[:, 0].copy().view(np.uint64)
+    order = np.argsort(values)
+    return values[order], table[order, 1:]
 
-def half() -> Column:
-    """0 or 1, by the document's id."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
 
+def find_frequent(docs: DataFrame, share: float) -> Frequent:
+    words = count(docs).checkpoint()
+    vocabulary, *total = words.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in SIDES)).first()
+    least = share * sum(total)
+    frequent = most_frequent(words, least)
+    return Frequent(np.array(total), vocabulary, *frequent, *most_frequent(count(docs, frequent[0]), least))
 
-def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often words follow one another in each half of the texts, and in those
-    of them where the column ``in_target`` is true."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+DEALT = ("bucket int, docs binary, sides binary, n_words binary, losses binary, words binary, runs binary, "
+         "befores binary, owners binary")
+
+
+def planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest bytes of all values, then the next ones, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
+
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return out.view(np.uint64).ravel()
+
+
+def deal(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
+    """``DEALT``: for each batch of texts, what frequent words add to their losses,
+    and for each bucket its pairs."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in textscan.batches_of(batch.column(0), 16 << 20):
-                ids, before, bounds = vocabulary.pairs(texts)
-                chosen, side = (batch.column(k).slice(first, len(texts)).fill_null(0 if k == 2 else False)
-                                .to_numpy(zero_copy_only=False) for k in (1, 2))
-                key = (np.repeat(side, np.diff(bounds)) * vocabulary.size + before) * vocabulary.size + ids
-                pair, which = np.unique(key, return_inverse=True)
-                target = np.bincount(which[np.repeat(chosen, np.diff(bounds))], minlength=len(pair))
-                side, pair = np.divmod(pair, vocabulary.size ** 2)
+            for first, texts in textscan.batches_of(batch.column(2), BATCH_BYTES):
+                keys, sides = (batch.column(k).slice(first, len(texts)).to_numpy() for k in (0, 1))
+                word, before, owner = word_pairs(texts)
+                n_words = np.maximum(np.bincount(owner, minlength=len(keys)) - 1, 0)
+                common = place_in(word, frequent.words)
+                pair = pair_hash(before, word)
+                known = np.full(len(word), -1)
+                known[common >= 0] = place_in(pair[common >= 0], frequent.pairs)
+                losses = np.zeros((2, len(keys)))
+                for chosen, parts in (
+                        (common >= 0, lambda c: frequent.after(frequent.word_counts[common[c]], sides[owner[c]])),
+                        (known >= 0, lambda c: frequent.seen(frequent.pair_counts[known[c]], frequent.word_counts[common[c]],
+                                                             sides[owner[c]]))):
+                    for k, part in enumerate(parts(chosen)):
+                        losses[k] += np.bincount(owner[chosen], part, len(keys))
+                rows = [(int(keys[0]) % buckets, keys.tobytes(), b"", n_words.tobytes(), losses.tobytes(), b"", b"", b"", b"")]
+                rest = known < 0
+                bucket = (np.where(common >= 0, pair, textscan.mix(word))[rest] % np.uint64(buckets)).astype(np.int64)
+                word, before, owner = word[rest], before[rest], owner[rest]
+                order = np.lexsort((word, bucket))
+                word, before, owner, bucket = word[order], before[order], owner[order], bucket[order]
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(bucket)]):
+                    begin = np.flatnonzero(np.append(True, word[a + 1: b] != word[a: b - 1]))
+                    here, owners = np.unique(owner[a:b], return_inverse=True)
+                    rows.append((int(bucket[a]), keys[here].tobytes(), sides[here].astype(np.uint8).tobytes(), b"", b"",
+                                 word[a:b][begin].tobytes(), planes(np.diff(np.append(begin, b - a)), 4),
+                                 planes(before[a:b], 6), planes(owners.astype(np.int64), 4)))
+                names = [c.split()[0] for c in DEALT.split(", ")]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(side, pa.int32()), pa.array(pair), pa.array(np.bincount(which, minlength=len(pair))),
-                     pa.array(target)], ["half", "pair", "n", "in_target"])
-
-    counts = docs.select("text", "in_target", half()).mapInArrow(
-        count, "half int, pair bigint, n bigint, in_target bigint")
-    return counts.groupBy("half", "pair").agg(F.sum("n").alias("n"), F.sum("in_target").alias("in_target"))
-
-
-class BigramModel:
-    """Log-probabilities of words after words, smoothed by overall frequency."""
-
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, size: int) -> None:
-        before, word = np.divmod(pairs, size)
-        seen = np.bincount(word, counts, minlength=size) + 0.5
-        self.overall = seen / seen.sum()
-        self.after = np.bincount(before, counts, minlength=size)
-        self.pairs, self.counts = pairs, counts.astype(np.float32)
-
-    def loss(self, ids: np.ndarray, before: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-        seen = np.where(known, self.counts[at], 0)
-        return -np.log((seen + SMOOTHING * self.overall[ids]) / (self.after[before] + SMOOTHING))
-
-
-class Contrast:
-    """Models of target and background, made of the same half of all documents."""
-
-    def __init__(self, pairs: np.ndarray, n: np.ndarray, in_target: np.ndarray, size: int) -> None:
-        scale = in_target.sum() / n.sum() if in_target.sum() else 1.0
-        self.size = size
-        self.target = BigramModel(pairs, in_target, size)
-        self.background = BigramModel(pairs, n * scale, size)
-
-    def mean_losses(self, ids: np.ndarray, before: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        if not len(ids):
-            return [np.zeros(len(bounds) - 1)] * 2
-        key, pairs = before * self.size + ids, self.target.pairs
-        at = np.minimum(np.searchsorted(pairs, key), max(len(pairs) - 1, 0))
-        known = pairs[at] == key if len(pairs) else np.zeros(len(key), bool)
-        return [np.diff(np.append(0, np.cumsum(m.loss(ids, before, at, known)))[bounds]) / np.maximum(np.diff(bounds), 1)
-                for m in (self.target, self.background)]
-
-
-def learn_models(docs: DataFrame, target: DataFrame, size: int = FREQUENT_WORDS) -> tuple[Vocabulary, list[Contrast]]:
-    """The shared vocabulary and, for each half of the documents, the models to
-    score it with. The target are the texts of ``docs`` whose doc_id is in ``target``;
-    the background is all of them."""
-    vocabulary = Vocabulary(frequent_words(docs, size))
-    # ``target`` grows with the corpus, so it is never sent whole to every task.
-    marks = target.select("doc_id", F.lit(True).alias("in_target")).distinct().hint("merge")
-    docs = docs.select("doc_id", "text").join(marks, "doc_id", "left")
-    # At most twice the vocabulary's size squared.
-    table = count_pairs(docs, vocabulary).toArrow().sort_by([("half", "ascending"), ("pair", "ascending")])
-    side, *columns = (table.column(c).to_numpy() for c in ("half", "pair", "n", "in_target"))
-    return vocabulary, [Contrast(*(c[side == 1 - k] for c in columns), vocabulary.size) for k in (0, 1)]
-
-
-def losses_of(text: Column, vocabulary: Vocabulary, models: list[Contrast]) -> Column:
-    """``LOSSES`` of each whole text: its words and both models' mean loss per
-    word. Needs the column ``doc_id`` beside it."""
-
-    def score(texts: pa.Array, halves: pa.Array) -> pa.Array:
-        parts = []
-        for first, part in textscan.batches_of(texts):
-            ids, before, bounds = vocabulary.pairs(part)
-            side = halves.slice(first, len(part)).fill_null(0).to_numpy()
-            by_half = [m.mean_losses(ids, before, bounds) for m in models]
-            parts.append((np.diff(bounds), *(np.where(side == 0, a, b) for a, b in zip(*by_half))))
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * 3
-        return pa.StructArray.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.float64()))],
-            ["n_tokens", "target_loss", "background_loss"])
-
-    return F.arrow_udf(score, LOSSES)(text, half())
+                    [pa.array(c, pa.binary() if k else pa.int32()) for k, c in enumerate(zip(*rows))], names)
+
+    return docs.mapInArrow(dealt, DEALT)
+
+
+def sum_losses(dealt: DataFrame, frequent: Frequent) -> DataFrame:
+    """For each text (by its key) its copies, words and summed losses, in parts."""
+
+    def batch_of(keys: np.ndarray, copies: np.ndarray, n_words: np.ndarray, losses: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, copies, n_words, *losses)],
+                                          ["key", "copies", "n_words", "target", "background"])
+
+    def of_bucket(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        start = np.cumsum([0, *(len(p[0]) for p in parts)])
+        keys, sides, word, before = (np.concatenate([p[k] for p in parts]) for k in range(4))
+        owner = np.concatenate([p[4] + s for p, s in zip(parts, start)])
+        side = sides[owner]
+        pairs, which = np.unique(pair_hash(before, word), return_inverse=True)
+        pair_counts = by_side(which, side, len(pairs))[which]
+        words, which = np.unique(word, return_inverse=True)
+        counts = by_side(which, side, len(words))
+        common = place_in(words, frequent.words)
+        counts[common >= 0] = frequent.word_counts[common[common >= 0]]
+        rare = common[which] < 0
+        word_counts = counts[which]
+        losses = [np.bincount(owner, seen + np.where(rare, after, 0), len(keys)) for seen, after in
+                  zip(frequent.seen(pair_counts, word_counts, side), frequent.after(word_counts, side))]
+        none = np.zeros(len(keys), np.int64)
+        return batch_of(keys, none, none, np.array(losses))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts = None, []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                bucket, keys, sides, n_words, losses, words, runs, befores, owners = row
+                keys = np.frombuffer(keys, np.int64)
+                if losses:
+                    yield batch_of(keys, np.ones(len(keys), np.int64), np.frombuffer(n_words, np.int64),
+                                   np.frombuffer(losses).reshape(2, -1))
+                    continue
+                if bucket != now and parts:
+                    yield of_bucket(parts)
+                    textscan.give_back_memory()
+                    parts = []
+                now = bucket
+                word = np.repeat(np.frombuffer(words, np.uint64), from_planes(runs, 4).astype(np.int64))
+                parts.append((keys, np.frombuffer(sides, np.uint8).astype(np.int64), word, from_planes(befores, 6),
+                              from_planes(owners, 4).astype(np.int64)))
+        if parts:
+            yield of_bucket(parts)
+
+    return dealt.mapInArrow(summed, "key bigint, copies bigint, n_words bigint, target double, background double")
+
+
+def score(docs: DataFrame, target: DataFrame, share: float = FREQUENT, bucket_words: int = BUCKET_WORDS) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): ``n_tokens``, and both models' mean
+    loss per word as ``target_loss`` and ``background_loss``. The target are the
+    texts whose doc_id is in ``target``; the background is all of them."""
+    spark = docs.sparkSession
+    key = F.xxhash64("doc_id", "text").alias("key")  # copies of a row have equal losses
+    marks = target.select("doc_id", F.lit(1).alias("in_target")).distinct()
+    sided = docs.select("doc_id", "text").join(marks, "doc_id", "left").select(
+        key, (2 * half() + F.coalesce("in_target", F.lit(0))).cast("bigint").alias("side"), "text")
+    # Read three times, so texts and marks are joined only once.
+    path = new_work_dir(spark, "language_model")
+    sided.write.option("compression", "zstd").parquet(path)
+    sided = spark.read.schema(sided.schema).parquet(path)
+    frequent = find_frequent(sided, share)
+    buckets = int(frequent.total.sum()) // bucket_words + 1
+    dealt = deal(sided, frequent, buckets).repartition("bucket").sortWithinPartitions("bucket")
+    sums = sum_losses(dealt, frequent).groupBy("key").agg(
+        *(F.sum(c).alias(c) for c in ("copies", "n_words", "target", "background")))
+    n = F.col("n_words") + F.col("copies")  # the boundary after a text is predicted as well
+    return docs.select("doc_id", key).join(sums, "key").select(
+        "doc_id", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_tokens"),
+        (F.col("target") / n).alias("target_loss"), (F.col("background") / n).alias("background_loss"))

@@ -2,6 +2,7 @@
 against plain Python versions. All rows are made up."""
 
 import hashlib
+import math
 import random
 import re
 import tempfile
@@ -201,18 +202,51 @@ def test_conversations_are_read_back(spark):
     assert chat.digest_conversations(chat.format_conversations(turns.limit(0))).count() == 0
 
 
-def test_scores_prefer_texts_like_the_target(spark, docs, empty):
+@pytest.mark.parametrize("share, bucket_words", [(1 / 2000, 1_000_000), (0.02, 700)])
+def test_scores_prefer_texts_like_the_target(spark, docs, empty, share, bucket_words):
     rng = random.Random(5)
     rows = [(k, sentence(rng, 50, "abc" if k % 2 else "xyz")) for k in range(200)]
     corpus = spark.createDataFrame(rows, DOCS)
-    models = language_model.learn_models(corpus, corpus.filter("doc_id % 2 = 1 and doc_id < 150"), size=60)
-    found = corpus.select("doc_id", language_model.losses_of(F.col("text"), *models).alias("l")).collect()
-    score = {r.doc_id: r.l.target_loss - r.l.background_loss for r in found}
+    found = language_model.score(corpus, corpus.filter("doc_id % 2 = 1 and doc_id < 150"), share, bucket_words).collect()
+    score = {r.doc_id: r.target_loss - r.background_loss for r in found}
+    assert len(score) == 200
     assert max(s for k, s in score.items() if k % 2) < min(s for k, s in score.items() if not k % 2)
-    odd = docs.select("doc_id", language_model.losses_of(F.col("text"), *models).alias("l")).collect()
-    assert {r.l.n_tokens for r in odd if r.doc_id in (60, 61, 62)} == {0}
-    nothing = language_model.learn_models(empty, empty)
-    assert corpus.select("doc_id", language_model.losses_of(F.col("text"), *nothing).alias("l")).count() == 200
+    odd = language_model.score(docs, docs.filter("doc_id < 9"), share, bucket_words).collect()
+    assert len(odd) == docs.count()
+    assert {(r.n_tokens, r.target_loss) for r in odd if r.doc_id in (60, 61, 62)} == {(0, 0)}
+    assert language_model.score(corpus, empty, share, bucket_words).count() == 200
+    assert language_model.score(empty, empty).count() == 0
+
+
+def losses_by_brute_force(rows, target, half):
+    tokens = {doc: re.findall("[a-z0-9]+", text) for doc, text in rows}
+    pairs = {doc: list(zip(["", *words], [*words, ""])) for doc, words in tokens.items()}
+    size, out = len({w for p in pairs.values() for _, w in p}) + 1, {}
+    for doc, own in pairs.items():
+        others = [d for d in pairs if half[d] != half[doc]]
+        good = [d for d in others if d in target]
+        scale = sum(len(pairs[d]) for d in good) / sum(len(pairs[d]) for d in others)
+        losses = []
+        for seen, factor in ((good, 1), (others, scale)):
+            both = Counter(p for d in seen for p in pairs[d])
+            word = Counter(w for d in seen for _, w in pairs[d])
+            total = factor * sum(word.values())
+            losses.append(sum(-math.log((factor * both[h, w] + 50 * (factor * word[w] + 0.5) / (total + size / 2))
+                                        / (factor * word[h] + 50)) for h, w in own) / len(own))
+        out[doc] = (len(own) - 1, *losses)
+    return out
+
+
+@pytest.mark.parametrize("share, bucket_words", [(1 / 2000, 1_000_000), (0.02, 700), (1, 100)])
+def test_losses_count_every_word(spark, share, bucket_words):
+    rng = random.Random(9)
+    rows = [(k, f"{sentence(rng, 40, 'abc')} rare{k % 9} aaa aaa") for k in range(60)]  # rare words of one length
+    corpus = spark.createDataFrame(rows, DOCS)
+    half = dict(corpus.select("doc_id", language_model.half()).collect())
+    expected = losses_by_brute_force(rows, set(range(0, 60, 3)), half)
+    found = language_model.score(corpus, corpus.filter("doc_id % 3 = 0"), share, bucket_words).collect()
+    assert {r[0] for r in found} == set(expected)
+    assert all(tuple(r)[1:] == pytest.approx(expected[r[0]]) for r in found)
 
 
 def test_languages_of_a_table(spark, docs, empty):
