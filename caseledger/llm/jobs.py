@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from caseledger.llm import (decontaminate, language_id, language_model, main_text, near_duplicates, packing, quality_model,
-                            quality_rules, token_files)
+from caseledger.llm import (decontaminate, fill_middle, language_id, language_model, main_text, near_duplicates, packing,
+                            quality_model, quality_rules, token_files)
 from caseledger.llm.tokens import read_tokenizer
 from caseledger.session import new_work_dir
 from caseledger.sources.tables import table_path
@@ -91,3 +91,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     found = near_duplicates.duplicate_groups(read(spark, root, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the documents as texts with a middle to fill in, and of the texts
+    restored from these."""
+    docs = read(spark, root, "documents")
+    found = docs.select("doc_id", fill_middle.rearranged(F.col("text"), F.col("doc_id")).alias("r"))
+    return found.select("doc_id", "r.n", "r.form", "r.prefix_chars", "r.middle_chars",
+                        F.sha2("r.output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("r.output"), F.col("r.form")), 256).alias("restored_sha256"))
