@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caseledger.llm import (decontaminate, fill_middle, language_id, language_model, main_text, near_duplicates, packing,
-                            quality_model, quality_rules, token_files)
+                            quality_model, quality_rules, search, token_files)
 from caseledger.llm.tokens import read_tokenizer
 from caseledger.session import new_work_dir
 from caseledger.sources.tables import table_path
@@ -101,3 +101,8 @@ def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "r.n", "r.form", "r.prefix_chars", "r.middle_chars",
                         F.sha2("r.output", 256).alias("output_sha256"),
                         F.sha2(fill_middle.restored(F.col("r.output"), F.col("r.form")), 256).alias("restored_sha256"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
