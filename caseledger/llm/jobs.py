@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from caseledger.llm import (decontaminate, fill_middle, language_id, language_model, main_text, near_duplicates, packing,
-                            quality_model, quality_rules, search, token_files)
+                            quality_model, quality_rules, repeated_passages, search, token_files)
 from caseledger.llm.tokens import read_tokenizer
 from caseledger.session import new_work_dir
 from caseledger.sources.tables import table_path
@@ -106,3 +106,9 @@ def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
 def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document also stands elsewhere, and a digest of the rest."""
+    found = repeated_passages.without_repeats(read(spark, root, "documents").select("doc_id", "text"), "r")
+    return found.select("doc_id", "r.n_bytes", "r.n_removed", "r.n_spans", F.sha2("r.kept", 256).alias("kept_sha256"))
