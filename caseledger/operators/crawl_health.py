@@ -26,6 +26,8 @@ once; rows sharing a seq are ordered by fetch time, number, status, liveness.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from caseledger.session import materialize
@@ -43,12 +45,13 @@ def outcome(status: Column) -> Column:
             .when(status == 500, F.lit("failure")).otherwise(F.lit("logged")))
 
 
-def _prefix(df: DataFrame, specs: dict[str, tuple[str, Column]]) -> DataFrame:
-    """Add running (inclusive) aggregates over each crawl in fetch order.
+def _prefix(df: DataFrame, specs: dict[str, tuple[str, Column]], upto: int = 0) -> DataFrame:
+    """Add running aggregates over each crawl in fetch order, up to the row itself
+    or, with ``upto`` -1, the one before it.
 
     ``specs`` maps output name -> ('max' | 'sum', value column).
     """
-    w_local = Window.partitionBy("crawl", "chunk").orderBy(*_ORDER).rowsBetween(_UNB, 0)
+    w_local = Window.partitionBy("crawl", "chunk").orderBy(*_ORDER).rowsBetween(_UNB, upto)
     w_prev = Window.partitionBy("crawl").orderBy("chunk").rowsBetween(_UNB, -1)
     agg = {"max": F.max, "sum": F.sum}
     local = df
@@ -90,6 +93,13 @@ def running_max_success(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK) -> Dat
     return _prefix(rows, {"last": ("max", F.when(ok, F.col("case_number")))})
 
 
+def high_water_marks(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """One row per distinct fetch with ``last``, the largest successfully fetched
+    number of its crawl up to its ``seq``. Rows that share a seq see one another."""
+    together = Window.partitionBy("crawl", "seq")
+    return running_max_success(fetch_log, chunk).select("crawl", "seq", F.max("last").over(together).alias("last"))
+
+
 def replay(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK, misses: bool = True,
            failures: bool = True) -> DataFrame:
     """One row per distinct fetch with ``last``, ``misses`` and ``failures``
@@ -174,6 +184,33 @@ def crawl_alarms(replayed: DataFrame, miss_limit: int = 50, failure_limit: int =
                       F.col("peak_failures").cast("long").alias("peak_failures"))
 
 
+def backtest_miss_limits(fetch_log: DataFrame, highest: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """What each limit of outstanding misses from 1 to ``highest`` would have cost and
+    found: crawls ``stopped``, ``fetches``, ``missing`` ones, numbers ``found`` and ``lost``.
+
+    A crawl gets to a row under every limit that no row before it exceeds. So one
+    replay tells the least limit that each row and each found number need, and
+    counting these gives the result of all limits."""
+    rows = replay(fetch_log, chunk, failures=False).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    rows = materialize(_prefix(rows, {"needs": ("max", F.col("misses"))}, -1).select(
+        "crawl", "case_number", "http_status", "misses", F.coalesce("needs", F.lit(0)).alias("needs")))
+    parts = (rows.select("needs", F.lit(1).alias("fetches"), (F.col("http_status") == 404).cast("int").alias("missing")),
+             rows.filter("http_status = 200").groupBy("crawl", "case_number").agg(F.min("needs").alias("needs")).select(
+                 "needs", F.lit(1).alias("found")),
+             rows.groupBy("crawl").agg(F.max("misses").alias("needs")).select("needs", F.lit(1).alias("crawls")))
+    counts = ("fetches", "missing", "found", "crawls")
+    # At most ``highest`` + 2 rows.
+    needs = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (
+        p.groupBy(F.least("needs", F.lit(highest + 1)).alias("needs")).agg(*(F.sum(c).alias(c) for c in p.columns[1:])) for p in parts))
+    limits = fetch_log.sparkSession.range(1, highest + 1).select(F.col("id").cast("int").alias("miss_limit"))
+    within = F.col("needs") <= F.col("miss_limit")
+    kept = {c: F.coalesce(F.sum(F.when(within, F.col(c))), F.lit(0)).cast("bigint") for c in counts}
+    every = {c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint") for c in counts}
+    return limits.join(F.broadcast(needs), F.lit(True), "left").groupBy("miss_limit").agg(
+        (every["crawls"] - kept["crawls"]).alias("stopped"), kept["fetches"].alias("fetches"), kept["missing"].alias("missing"),
+        kept["found"].alias("found"), (every["found"] - kept["found"]).alias("lost"))
+
+
 def error_routing_counts(fetch_log: DataFrame) -> DataFrame:
     """Rows and distinct numbers per (crawl, outcome class)."""
     return (fetch_log.withColumn("outcome", outcome(F.col("http_status")))

@@ -266,7 +266,9 @@ _REPLAY = (
     "and bb.v <= f.maxs), 0) as misses, "
     f"sum(ff) over (partition by crawl, sess order by {_ORD} rows between unbounded preceding and current row) "
     "as failures from f) ")
-HIGH_WATER_MARK = _REPLAY + "select crawl, seq, maxs as last from m"
+HIGH_WATER_MARK = (
+    "select crawl, seq, max(case when http_status = 200 then case_number end) over (partition by crawl order by seq "
+    "range between unbounded preceding and current row) as last from (select distinct * from fetch_log)")
 MISS_RUN_COUNTS = _REPLAY + "select crawl, seq, c as case_number, misses, maxs as last from m"
 FAILURE_RUN_COUNTS = _REPLAY + "select crawl, seq, c as case_number, failures from m"
 CRAWL_ALARMS = _REPLAY + (

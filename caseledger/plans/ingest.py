@@ -25,7 +25,7 @@ from caseledger.schemas import CHILD_TABLES, TABLES
 from caseledger.session import materialize, new_work_dir
 from caseledger.sinks.snapshot import write_parquet
 from caseledger.sources.feeds import keys_from_text, read_key_list
-from caseledger.sources.tables import read_table
+from caseledger.sources.tables import read_table, table_path
 
 LEDGER_TABLES = ("court_cases", "case_plaintiffs", "case_defendants", "case_attorneys", "case_activities")
 
@@ -35,10 +35,16 @@ def read_ledger(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def empty_ledger(spark: SparkSession) -> dict[str, DataFrame]:
-    """The five ledger tables with their schemas and no rows (a new ledger)."""
+    """The five ledger tables with their schemas and no rows."""
     return {n: spark.createDataFrame([], TABLES[n]) for n in LEDGER_TABLES}
 
 
+def start_ledger(spark: SparkSession, path: str) -> None:
+    """Write a new ledger without rows: its five tables and the hearing schedule."""
+    for name in (*LEDGER_TABLES, "court_calls"):
+        write_parquet(spark.createDataFrame([], TABLES[name]), table_path(path, name))
+
+
 def child_rows(records: DataFrame, date_rule: Callable[[Column], Column]) -> dict[str, DataFrame]:
     """New child rows of every record, per stored child table."""
     out = {t: flatten.party_rows(records, arr, col) for t, (col, arr) in CHILD_TABLES.items()}

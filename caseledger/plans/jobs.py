@@ -16,7 +16,7 @@ from caseledger.functions.dates import parse_date_lenient, rewrite_slash_date
 from caseledger.functions.hashing import call_hash, record_hash
 from caseledger.functions.text import strip_label, strip_ws
 from caseledger.operators import calls as calls_ops
-from caseledger.operators import crawl_health, dedup, flatten, frontier, quality, revisit, shaping
+from caseledger.operators import crawl_health, dedup, flatten, frontier, ledger, quality, revisit, shaping
 from caseledger.operators.reconcile import rescrape_status as _status
 from caseledger.plans import params
 from caseledger.session import materialize, new_work_dir
@@ -159,9 +159,9 @@ def record_hash_job(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Feed records that cannot be loaded (or carry a bad date), with the reason.
-    The others are written beside them."""
+    All that can be loaded, a bad date or not, are written beside them."""
     feed, out = read_table(spark, root, "case_feed"), new_work_dir(spark, "feed_quarantine")
-    write_parquet(feed.filter(quality.quarantine_reason().isNull()), f"{out}/loadable")
+    write_parquet(feed.filter(~ledger.missing_required()), f"{out}/loadable")
     return write_parquet(quality.feed_quarantine(feed), f"{out}/quarantined")
 
 
@@ -241,7 +241,7 @@ def orphan_children(spark: SparkSession, root: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     """Running largest successful case number of each crawl, per fetch."""
-    return crawl_health.running_max_success(read_table(spark, root, "fetch_log")).select("crawl", "seq", "last")
+    return crawl_health.high_water_marks(read_table(spark, root, "fetch_log"))
 
 
 def miss_run_counts(spark: SparkSession, root: str) -> DataFrame:
