@@ -11,11 +11,11 @@ from caseledger.functions.text import is_blank
 from caseledger.operators import dedup, ledger
 from caseledger.plans import params
 from caseledger.plans.exports import write_staging_files
-from caseledger.plans.ingest import load_kept, read_ledger
-from caseledger.schemas import CHILD_TABLES
+from caseledger.plans.ingest import load_kept, load_records, read_ledger
+from caseledger.schemas import CASE_FEED, CHILD_TABLES
 from caseledger.session import materialize, new_work_dir
 from caseledger.sinks.snapshot import write_parquet
-from caseledger.sources.feeds import records_of_lines
+from caseledger.sources.feeds import read_feed_folder, records_of_lines
 from caseledger.sources.tables import read_table
 
 
@@ -34,6 +34,18 @@ def load_feed_lines(lines: DataFrame, tables: dict[str, DataFrame], run_ts: Colu
     return load_kept(records_of_lines(kept).select("record.*"), tables, run_ts, out_dir)
 
 
+def load_feed_folder(spark: SparkSession, path: str, tables: dict[str, DataFrame], run_ts: Column,
+                     out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load a folder of feed files into ``tables`` as one batch; returns the new table
+    versions and a report for each file: its form, how many records it holds, how many
+    were set aside for missing fields, and how many were loaded."""
+    records = write_parquet(read_feed_folder(spark, path), f"{out_dir}/records")
+    loaded = load_records(records.drop("form"), tables, run_ts, out_dir)
+    files = records.groupBy("source_file", "form").agg(F.count("*").alias("records"), F.count_if(ledger.missing_required()).alias("quarantined"))
+    kept = spark.read.schema(CASE_FEED).parquet(f"{out_dir}/batch").groupBy("source_file").agg(F.count("*").alias("kept"))
+    return loaded, files.join(kept, "source_file", "left").fillna(0, ["kept"])
+
+
 def load_staging_files(staged: dict[str, DataFrame], tables: dict[str, DataFrame], run_ts: Column,
                        out_dir: str) -> dict[str, DataFrame]:
     """Load the five staging files, ``cases`` having one line for each case, into

@@ -12,6 +12,7 @@ from caseledger.sources.tables import read_table, table_path
 from caseledger.streaming import calls as call_stream
 from caseledger.streaming import crawl_alarms as alarm_stream
 from caseledger.streaming import feed as feed_stream
+from caseledger.streaming import lost_fetches as lost_stream
 
 
 def run_to_end(query) -> None:
@@ -42,3 +43,10 @@ def crawl_alarms_stream(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(alarm_stream.start_alarms(spark, table_path(root, "fetch_log"), f"{out}/alarms", f"{out}/checkpoint",
                                          params.MISS_LIMIT, params.FAILURE_LIMIT))
     return alarm_stream.latest_alarms(spark, f"{out}/alarms")
+
+
+def lost_fetches_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Watch the fetch log and the feed; returns the fetches that never became a record."""
+    out = new_work_dir(spark, "lost_fetches_stream")
+    run_to_end(lost_stream.start_watch(spark, table_path(root, "fetch_log"), table_path(root, "case_feed"), f"{out}/seen", f"{out}/checkpoint"))
+    return lost_stream.lost_fetches(spark, f"{out}/seen")

@@ -26,6 +26,26 @@ def read_feed_json_array(spark: SparkSession, paths: str | list[str],
             .withColumn("source_file", F.input_file_name()))
 
 
+def read_feed_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a folder of feed files, each file holding JSON lines or one JSON
+    array (``form`` 'lines' or 'array'). ``source_file`` is the name that a file was
+    delivered under: that of its folder ``source_file=<name>`` if it lies in one, else
+    its own. What is no record has no case number."""
+    start = F.ltrim("value").startswith("[")
+    files = spark.read.option("recursiveFileLookup", True).text(path).select(F.col("_metadata.file_path").alias("path"), start.alias("start"))
+    arrays = [r[0] for r in files.groupBy("path").agg(F.bool_or("start").alias("is_array")).filter("is_array").select("path").collect()]
+
+    def read(form: str, is_array: bool) -> DataFrame:
+        rows = spark.read.schema(CASE_FEED).option("multiLine", is_array).option("mode", "PERMISSIVE").json(path)
+        mine = F.col("_metadata.file_path").isin(arrays)
+        rows = rows.filter(mine if is_array else ~mine)
+        own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        name = F.coalesce("source_file", own_name)
+        return rows.select(*(name.alias(c) if c == "source_file" else F.col(c) for c in CASE_FEED.fieldNames()), F.lit(form).alias("form"))
+
+    return read("lines", False).union(read("array", True))
+
+
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with the case ``record`` that each ``line`` holds: null unless the
     line is one complete JSON object. Keys may come in any order, unknown ones are
@@ -72,9 +92,3 @@ def keys_from_lines(lines: DataFrame, column: str = "value") -> DataFrame:
 def read_key_list(spark: SparkSession, path: str) -> DataFrame:
     """Key-list files, one key per line."""
     return keys_from_lines(spark.read.text(path))
-
-
-def feed_by_name(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Project a feed to the stored feed column order."""
-    cols = columns or [f.name for f in CASE_FEED.fields]
-    return feed.select(*[F.col(c) for c in cols])
