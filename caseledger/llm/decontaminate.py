@@ -72,14 +72,19 @@ class SuffixAutomaton:
             self.link[new] = self._split(last, word)
         return new
 
-    def step(self, state: int, length: int, word: int) -> tuple[int, int]:
-        """Longest known passage that ends with ``word``, after one of ``length``."""
+    def step(self, state: int, length: int, word: int, enough: int) -> tuple[int, int]:
+        """Longest known passage that ends with ``word``, after one of ``length``; if
+        it is longer, only as much of it as has ``enough`` words."""
         while state and word not in self.next[state]:
             state = self.link[state]
             length = self.length[state]
-        if word in self.next[state]:
-            return self.next[state][word], length + 1
-        return 0, 0
+        if word not in self.next[state]:
+            return 0, 0
+        state, length = self.next[state][word], length + 1
+        while self.length[self.link[state]] >= enough:
+            state = self.link[state]
+            length = self.length[state]
+        return state, length
 
 
 class ItemIndex:
@@ -108,7 +113,7 @@ class ItemIndex:
         for item, path in paths:  # states are final only now
             size, state, length = min(window, len(path)), 0, 0
             for word in path:
-                state, length = self.automaton.step(state, length, word)
+                state, length = self.automaton.step(state, length, word, window)
                 if length >= size:
                     self.owners.setdefault(size, {}).setdefault(self._ancestor(state, size), set()).add(item)
         self.shortest = min(self.owners, default=0)
@@ -146,7 +151,7 @@ class ItemIndex:
         for text, a, b in zip(text_of.tolist(), begin.tolist(), end.tolist()):
             state = length = 0
             for i, word in enumerate(ids[a:b].tolist(), a):
-                state, length = self.automaton.step(state, length, word)
+                state, length = self.automaton.step(state, length, word, self.window)
                 for size, states in self.owners.items():
                     if length >= size and (items := states.get(self._ancestor(state, size))):
                         spans, seen = found.setdefault(text, ([], set()))

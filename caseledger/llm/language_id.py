@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 SAMPLE_DOCS = 300  # about so many sample texts for each language
-SAMPLE_CHARS = 20_000  # of at most this length
+SAMPLE_CHARS = 20_000  # of which so much is used
 DICTIONARY_BYTES = 110 << 10
 PIECE_BYTES = 4 << 10
 LEVEL = 9
@@ -31,7 +31,7 @@ def sample_dictionaries(labelled: DataFrame, docs: int = SAMPLE_DOCS, size: int
     """Dictionary contents by language, the most frequent one first, from rows
     (doc_id, text, lang). About ``docs`` texts of a language are looked at, picked by
     a hash of their id."""
-    usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
+    usable = labelled.filter("lang is not null and text != ''").withColumn("text", F.substring("text", 1, SAMPLE_CHARS))
     counts = {r[0]: r[1] for r in usable.groupBy("lang").count().collect()}  # one row for each language
     if not counts:
         return {}

@@ -54,7 +54,22 @@ NOT_MAIN = re.compile(
     r"|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widgets?|related|recommend\w*|comments?|disqus|respon[sd]\w*|replies"
     r"|footer|foot|masthead|header|toolbar|share|sharing|social|subscribe|newsletter|signup|login|search\w*|complementary"
     r"|contentinfo|navigation|alert)(?=$|[\s_-])", re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+
+
+HEADINGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+
+
+def names_itself_aside(attributes: str, in_article: bool) -> bool:
+    """Whether a container's names say that it isn't part of the article. Inside one,
+    its own header is part of it, and ids often name what a section is about."""
+    for kind, *value in NAMED.findall(attributes):
+        words = [m.group().strip(" \t\n_-").lower() for m in NOT_MAIN.finditer("".join(value))]
+        if in_article:
+            words = [w for w in words if w != "header" and (kind.lower() != "id" or w == "".join(value).lower())]
+        if words:
+            return True
+    return False
 
 
 class Line(NamedTuple):
@@ -170,8 +185,7 @@ def page_lines(html: str) -> list[Line]:
         gap(name)
         if name == "hr" or tag["rest"].endswith("/"):
             continue
-        called = " ".join("".join(m) for m in NAMED.findall(tag["rest"]))
-        named = bool(called and NOT_MAIN.search(called))
+        named = name not in HEADINGS and names_itself_aside(tag["rest"], bool(names["article"] or names["main"]))
         certain = name in ASIDE or name == "header" and not names["article"] and not names["main"]
         e = Element(name, len(lines), total, named, outer, certain)
         if name not in MAIN and name not in ("html", "body") and (certain or named or name == "form"):

@@ -9,6 +9,7 @@ Passages are described by how they are written (letters, capitals, signs, word
 lengths, repetition, common words), not by what they are about.
 
 A null or empty text is one passage without words and gets a score like any other.
+Where no document is labelled, nothing is known to be bad: every text scores 1.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from caseledger.llm import textscan
 
 PASSAGE_WORDS = 100
-TRAINING_DOCS = 6000  # about so many labelled documents are learned from
+TRAINING_DOCS = 6000  # about so many labelled documents are learned from,
+TRAINING_BYTES = 256 << 20  # or fewer, if their texts are longer than this together
 STEPS = 500
 UNITS = 16
 
@@ -97,6 +99,13 @@ class AttentionModel:
                 weights[k] = weights[k] - rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
         return model
 
+    @classmethod
+    def without_labels(cls) -> AttentionModel:
+        """Finds every text good."""
+        size = len(CLASSES) + 7
+        shapes = {"encode": (size, 1), "encode0": 1, "attend": (1, 1), "gate": (1, 1), "attention": 1, "score": 1}
+        return cls({k: np.zeros(s) for k, s in shapes.items()} | {"score0": np.array(np.inf)}, np.zeros(size), np.ones(size))
+
     def _forward(self, passages: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
         x = np.clip((passages - self.mean) / self.scale, -8, 8)
@@ -129,13 +138,16 @@ class AttentionModel:
         return self._forward(passages, bounds)["p"] if len(texts) else np.zeros(0)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> AttentionModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS, text_bytes: int = TRAINING_BYTES) -> AttentionModel:
     """Learn from ``labels`` (doc_id, quality 0 or 1) and the texts of ``docs``.
-    About ``size`` labelled documents are used, picked by a hash of their id; only
-    the numbers that describe their passages come to the driver."""
+    About ``size`` labelled documents are used, picked by a hash of their id, or as
+    many as have about ``text_bytes`` of text; only the numbers that describe their
+    passages come to the driver."""
     known = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     share = size / max(known.count(), 1)
-    picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * share)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    bytes_of = docs.join(F.broadcast(known.filter(draw < share).select("doc_id")), "doc_id").agg(F.sum(F.octet_length("text"))).first()[0]
+    picked = known.filter(draw < share * min(1, text_bytes / max(bytes_of or 0, 1)))
 
     def describe(batches):
         for batch in batches:
@@ -150,7 +162,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS)
              .mapInArrow(describe, "doc_id bigint, quality int, passages array<double>")
              .orderBy("doc_id", "quality").collect())
     if not found:
-        raise ValueError("no labelled documents to learn from")
+        return AttentionModel.without_labels()
     bags = [np.array(r[2]).reshape(-1, len(CLASSES) + 7) for r in found]
     bounds = np.append(0, np.cumsum([len(b) for b in bags]))
     return AttentionModel.fit(np.concatenate(bags), bounds, np.array([r[1] for r in found], float))

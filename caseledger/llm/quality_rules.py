@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 SPACE = " \t\n\x0b\f\r"
 WINDOW = 5
 
+# Other languages have short ones too: words of up to this many letters count as well.
+SHORT_WORD = 3
 STOP_WORDS = {
     "en": "the of and to in a is that for it was with as on be by at this are or an from",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
@@ -72,7 +74,7 @@ def measures(text: Column) -> Column:
     inked = F.trim(text, F.lit(SPACE))
     words = F.when(inked == "", F.array().cast("array<string>")).otherwise(F.split(inked, "[\\x20\\x09-\\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x, F.lit(SPACE)) != "")
-    stop = F.array(*[F.lit(w) for w in sorted({w for ws in STOP_WORDS.values() for w in ws.split()})])
+    stop = sorted({w for ws in STOP_WORDS.values() for w in ws.split() if len(w) > SHORT_WORD})
 
     def counts(words: Column, lines: Column) -> Column:
         named = {
@@ -84,7 +86,7 @@ def measures(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
             "n_echoes": F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))),
-            "n_stop_words": F.size(F.filter(words, lambda w: F.array_contains(stop, w))),
+            "n_stop_words": F.size(F.filter(words, lambda w: w.rlike(f"^\\p{{L}}{{1,{SHORT_WORD}}}$") | w.isin(stop))),
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in named.items()])
 
