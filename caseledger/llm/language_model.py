@@ -7,11 +7,12 @@ smoothing, which makes the losses comparable. No text is scored by counts that i
 is part of: documents are dealt into two halves, and each half is scored by what
 was counted in the other.
 
-The counts grow with the corpus, so they stay spread over the cluster. Word pairs
-are dealt into buckets by their second word; a bucket holds all that is needed to
-count its pairs and to say what each adds to the loss of its texts. Frequent words
-would fill a bucket alone: their counts, and those of frequent pairs, are known to
-every task, and their other pairs are dealt by both words. That changes no result.
+The counts grow with the corpus, so they stay spread over the cluster. Texts are taken
+in blocks. Each block asks for the counts of its distinct word pairs, which are dealt
+into buckets by their second word; a bucket adds up what all blocks have of its pairs
+and sends the sums back. Frequent words would fill a bucket alone: their counts, and
+those of frequent pairs, are known to every task, and their other pairs are dealt by
+both words. That changes no result.
 
 A null text, or one without words, has no tokens and a score of 0. The lower
 the score, the more a text is like the target.
@@ -24,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from caseledger.llm import textscan
@@ -139,8 +141,11 @@ def find_frequent(docs: DataFrame, share: float) -> Frequent:
     return Frequent(np.array(total), vocabulary, *frequent, *most_frequent(count(docs, frequent[0]), least))
 
 
-DEALT = ("bucket int, docs binary, sides binary, n_words binary, losses binary, words binary, runs binary, "
-         "befores binary, owners binary")
+COUNT_BYTES = 5
+REQUESTS = "bucket int, block bigint, words binary, runs binary, befores binary, halves binary, outside binary, inside binary"
+# Of a block's texts (bucket -1), or of its pairs in a bucket.
+BLOCKS = "block bigint, bucket int, ids binary, no_id binary, sides binary, n_words binary, losses binary, entries binary, owners binary, counts binary"
+SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
 def planes(values: np.ndarray, width: int) -> bytes:
@@ -154,94 +159,171 @@ def from_planes(data: bytes, width: int) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def deal(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
-    """``DEALT``: for each batch of texts, what frequent words add to their losses,
-    and for each bucket its pairs."""
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in textscan.batches_of(batch.column(2), BATCH_BYTES):
-                keys, sides = (batch.column(k).slice(first, len(texts)).to_numpy() for k in (0, 1))
-                word, before, owner = word_pairs(texts)
-                n_words = np.maximum(np.bincount(owner, minlength=len(keys)) - 1, 0)
-                common = place_in(word, frequent.words)
-                pair = pair_hash(before, word)
-                known = np.full(len(word), -1)
-                known[common >= 0] = place_in(pair[common >= 0], frequent.pairs)
-                losses = np.zeros((2, len(keys)))
-                for chosen, parts in (
-                        (common >= 0, lambda c: frequent.after(frequent.word_counts[common[c]], sides[owner[c]])),
-                        (known >= 0, lambda c: frequent.seen(frequent.pair_counts[known[c]], frequent.word_counts[common[c]],
-                                                             sides[owner[c]]))):
-                    for k, part in enumerate(parts(chosen)):
-                        losses[k] += np.bincount(owner[chosen], part, len(keys))
-                rows = [(int(keys[0]) % buckets, keys.tobytes(), b"", n_words.tobytes(), losses.tobytes(), b"", b"", b"", b"")]
-                rest = known < 0
-                bucket = (np.where(common >= 0, pair, textscan.mix(word))[rest] % np.uint64(buckets)).astype(np.int64)
-                word, before, owner = word[rest], before[rest], owner[rest]
-                order = np.lexsort((word, bucket))
-                word, before, owner, bucket = word[order], before[order], owner[order], bucket[order]
-                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(bucket)]):
-                    begin = np.flatnonzero(np.append(True, word[a + 1: b] != word[a: b - 1]))
-                    here, owners = np.unique(owner[a:b], return_inverse=True)
-                    rows.append((int(bucket[a]), keys[here].tobytes(), sides[here].astype(np.uint8).tobytes(), b"", b"",
-                                 word[a:b][begin].tobytes(), planes(np.diff(np.append(begin, b - a)), 4),
-                                 planes(before[a:b], 6), planes(owners.astype(np.int64), 4)))
-                names = [c.split()[0] for c in DEALT.split(", ")]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if k else pa.int32()) for k, c in enumerate(zip(*rows))], names)
-
-    return docs.mapInArrow(dealt, DEALT)
-
-
-def sum_losses(dealt: DataFrame, frequent: Frequent) -> DataFrame:
-    """For each text (by its key) its copies, words and summed losses, in parts."""
-
-    def batch_of(keys: np.ndarray, copies: np.ndarray, n_words: np.ndarray, losses: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, copies, n_words, *losses)],
-                                          ["key", "copies", "n_words", "target", "background"])
-
-    def of_bucket(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        start = np.cumsum([0, *(len(p[0]) for p in parts)])
-        keys, sides, word, before = (np.concatenate([p[k] for p in parts]) for k in range(4))
-        owner = np.concatenate([p[4] + s for p, s in zip(parts, start)])
-        side = sides[owner]
-        pairs, which = np.unique(pair_hash(before, word), return_inverse=True)
-        pair_counts = by_side(which, side, len(pairs))[which]
-        words, which = np.unique(word, return_inverse=True)
-        counts = by_side(which, side, len(words))
-        common = place_in(words, frequent.words)
-        counts[common >= 0] = frequent.word_counts[common[common >= 0]]
-        rare = common[which] < 0
-        word_counts = counts[which]
-        losses = [np.bincount(owner, seen + np.where(rare, after, 0), len(keys)) for seen, after in
-                  zip(frequent.seen(pair_counts, word_counts, side), frequent.after(word_counts, side))]
-        none = np.zeros(len(keys), np.int64)
-        return batch_of(keys, none, none, np.array(losses))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Block(NamedTuple):
+    """Some texts: what frequent words and pairs add to their losses, and their other
+    pairs, once for each half, by bucket."""
+
+    number: int
+    ids: pa.Array
+    sides: np.ndarray
+    n_words: np.ndarray
+    losses: np.ndarray
+    bucket: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    half: np.ndarray
+    counts: np.ndarray  # outside and inside the target
+    runs: np.ndarray  # how often each pair occurs
+    owners: np.ndarray  # and in which texts, pair by pair
+
+
+def blocks_of(batches: Iterator[pa.RecordBatch], frequent: Frequent, buckets: int) -> Iterator[Block]:
+    """The texts of a task in blocks. They are the same whenever the task runs."""
+    task, number = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        for first, texts in textscan.batches_of(batch.column(2), BATCH_BYTES):
+            ids, sides = batch.column(0).slice(first, len(texts)), batch.column(1).slice(first, len(texts)).to_numpy()
+            word, before, owner = word_pairs(texts)
+            n_words = np.maximum(np.bincount(owner, minlength=len(ids)) - 1, 0)
+            common = place_in(word, frequent.words)
+            pair = pair_hash(before, word)
+            known = np.full(len(word), -1)
+            known[common >= 0] = place_in(pair[common >= 0], frequent.pairs)
+            losses = np.zeros((2, len(ids)))
+            for chosen, parts in (
+                    (common >= 0, lambda c: frequent.after(frequent.word_counts[common[c]], sides[owner[c]])),
+                    (known >= 0, lambda c: frequent.seen(frequent.pair_counts[known[c]], frequent.word_counts[common[c]],
+                                                         sides[owner[c]]))):
+                for k, part in enumerate(parts(chosen)):
+                    losses[k] += np.bincount(owner[chosen], part, len(ids))
+            rest = known < 0
+            bucket = (np.where(common >= 0, pair, textscan.mix(word))[rest] % np.uint64(buckets)).astype(np.int64)
+            word, before, owner = word[rest], before[rest] & _LOW, owner[rest]
+            half = sides[owner] // 2
+            order = np.lexsort((half, before, word, bucket))
+            word, before, owner, bucket, half = (x[order] for x in (word, before, owner, bucket, half))
+            fresh = np.zeros(len(word), bool)
+            fresh[:1] = True
+            for x in (word, before, bucket, half):
+                fresh[1:] |= x[1:] != x[:-1]
+            begin = np.flatnonzero(fresh)
+            runs = np.diff(np.append(begin, len(word)))
+            inside = np.add.reduceat(sides[owner] % 2, begin) if len(begin) else runs
+            yield Block(task << 32 | number, ids, sides, n_words, losses, bucket[begin], word[begin], before[begin], half[begin],
+                        np.stack([runs - inside, inside]), runs, owner)
+            number += 1
+
+
+def rows_of(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows), types)], list(names))
+
+
+def ask(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
+    """``REQUESTS``: each block's pairs in a bucket and how often they occur in it."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, frequent, buckets):
+            cuts = np.append(np.flatnonzero(np.diff(block.bucket, prepend=-1)), len(block.bucket)).tolist()
+            rows = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                begin = np.flatnonzero(np.append(True, block.word[a + 1: b] != block.word[a: b - 1]))
+                rows.append((int(block.bucket[a]), block.number, block.word[a:b][begin].tobytes(), planes(np.diff(np.append(begin, b - a)), 4),
+                             planes(block.before[a:b], 6), planes(block.half[a:b], 1), *(planes(c, 4) for c in block.counts[:, a:b].copy())))
+            if rows:
+                yield rows_of(REQUESTS, rows)
+
+    return docs.mapInArrow(asked, REQUESTS)
+
+
+def answer(requests: DataFrame, frequent: Frequent) -> DataFrame:
+    """``BLOCKS``: for each pair that a block asks for, how often the pair and its second
+    word occur in the other half, outside and inside the target."""
+
+    def of_bucket(bucket: int, parts: list[tuple]) -> pa.RecordBatch:
+        word, before, half, outside, inside = (np.concatenate([p[k] for p in parts]) for k in range(1, 6))
+
+        def elsewhere(values: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+            distinct, which = np.unique(values, return_inverse=True)
+            total = np.stack([np.bincount(which * 2 + half, n, 2 * len(distinct)) for n in (outside, inside)], 1).reshape(-1, 2, 2)
+            if known is not None:  # frequent words are spread over buckets
+                common = place_in(distinct, frequent.words)
+                total[common >= 0] = known[common[common >= 0]].reshape(-1, 2, 2)
+            return total[which, 1 - half].astype(np.int64)
+
+        counts = np.hstack([elsewhere(pair_hash(before, word)), elsewhere(word, frequent.word_counts)])
+        ends = np.cumsum([len(p[1]) for p in parts])
+        return rows_of(BLOCKS, [(p[0], bucket, *[b""] * 7, b"".join(planes(c, COUNT_BYTES) for c in counts[end - len(p[1]): end].T.copy()))
+                                for p, end in zip(parts, ends.tolist())])
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, parts = None, []
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                bucket, keys, sides, n_words, losses, words, runs, befores, owners = row
-                keys = np.frombuffer(keys, np.int64)
-                if losses:
-                    yield batch_of(keys, np.ones(len(keys), np.int64), np.frombuffer(n_words, np.int64),
-                                   np.frombuffer(losses).reshape(2, -1))
-                    continue
+            for bucket, block, words, runs, befores, halves, *counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if bucket != now and parts:
-                    yield of_bucket(parts)
+                    yield of_bucket(now, parts)
                     textscan.give_back_memory()
                     parts = []
                 now = bucket
-                word = np.repeat(np.frombuffer(words, np.uint64), from_planes(runs, 4).astype(np.int64))
-                parts.append((keys, np.frombuffer(sides, np.uint8).astype(np.int64), word, from_planes(befores, 6),
-                              from_planes(owners, 4).astype(np.int64)))
+                parts.append((block, np.repeat(np.frombuffer(words, np.uint64), from_planes(runs, 4).astype(np.int64)), from_planes(befores, 6),
+                              from_planes(halves, 1).astype(np.int64), *(from_planes(c, 4).astype(np.int64) for c in counts)))
         if parts:
-            yield of_bucket(parts)
+            yield of_bucket(now, parts)
+
+    return requests.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answered, BLOCKS)
+
+
+def texts_of_blocks(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
+    """``BLOCKS``: the texts of each block and where its pairs occur."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in blocks_of(batches, frequent, buckets):
+            common = place_in(b.word, frequent.words) >= 0
+            yield rows_of(BLOCKS, [(b.number, -1, b.ids.fill_null(0).to_numpy().tobytes(), b.ids.is_null().to_numpy(zero_copy_only=False).tobytes(),
+                                    b.sides.astype(np.uint8).tobytes(), b.n_words.tobytes(), b.losses.tobytes(),
+                                    planes(b.runs * 4 + common * 2 + b.half, 5), planes(b.owners, 4), b"")])
+
+    return docs.mapInArrow(found, BLOCKS)
+
+
+def sum_losses(blocks: DataFrame, frequent: Frequent) -> DataFrame:
+    """``SCORES`` of the texts of all blocks, from their texts and the answers to them."""
+
+    def scored(texts: tuple, answers: list[np.ndarray]) -> pa.RecordBatch:
+        ids, no_id, sides, n_words, losses, entries, owners = texts
+        ids, n_words = np.frombuffer(ids, np.int64), np.frombuffer(n_words, np.int64)
+        losses, entries = np.frombuffer(losses).reshape(2, -1).copy(), from_planes(entries, 5).astype(np.int64)
+        runs, common, half = entries >> 2, entries >> 1 & 1, entries & 1
+        found = np.concatenate(answers, 1) if answers else np.zeros((4, 0), np.int64)
+        if found.shape[1] != len(runs):
+            raise RuntimeError("the texts of a block changed between two reads")
+        counts = np.zeros((2, len(runs), 4), np.int64)
+        for k in range(4):  # in the columns of the other half
+            counts[k // 2, np.arange(len(runs)), 2 * (1 - half) + k % 2] = found[k]
+        owner = from_planes(owners, 4).astype(np.int64)
+        for k, (seen, after) in enumerate(zip(frequent.seen(*counts, 2 * half), frequent.after(counts[1], 2 * half))):
+            losses[k] += np.bincount(owner, np.repeat(seen + np.where(common, 0, after), runs), len(ids))
+        n = n_words + 1  # the boundary after a text is predicted as well
+        return pa.RecordBatch.from_arrays([pa.array(ids, mask=np.frombuffer(no_id, bool)), pa.array(n_words), *(pa.array(x / n) for x in losses)],
+                                          [c.split()[0] for c in SCORES.split(", ")])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, answers = None, []
+        for batch in batches:
+            for _, bucket, *columns, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket < 0:
+                    if texts:
+                        yield scored(texts, answers)
+                    texts, answers = tuple(columns), []
+                else:
+                    size = len(counts) // 4
+                    answers.append(np.stack([from_planes(counts[k * size: (k + 1) * size], COUNT_BYTES).astype(np.int64) for k in range(4)]))
+        if texts:
+            yield scored(texts, answers)
+        textscan.give_back_memory()
 
-    return dealt.mapInArrow(summed, "key bigint, copies bigint, n_words bigint, target double, background double")
+    return blocks.repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(summed, SCORES)
 
 
 def score(docs: DataFrame, target: DataFrame, share: float = FREQUENT, bucket_words: int = BUCKET_WORDS) -> DataFrame:
@@ -249,20 +331,14 @@ def score(docs: DataFrame, target: DataFrame, share: float = FREQUENT, bucket_wo
     loss per word as ``target_loss`` and ``background_loss``. The target are the
     texts whose doc_id is in ``target``; the background is all of them."""
     spark = docs.sparkSession
-    key = F.xxhash64("doc_id", "text").alias("key")  # copies of a row have equal losses
     marks = target.select("doc_id", F.lit(1).alias("in_target")).distinct()
     sided = docs.select("doc_id", "text").join(marks, "doc_id", "left").select(
-        key, (2 * half() + F.coalesce("in_target", F.lit(0))).cast("bigint").alias("side"), "text")
-    # Read three times, so texts and marks are joined only once.
+        F.col("doc_id").cast("bigint"), (2 * half() + F.coalesce("in_target", F.lit(0))).cast("bigint").alias("side"), "text")
+    # Read several times, so texts and marks are joined only once.
     path = new_work_dir(spark, "language_model")
     sided.write.option("compression", "zstd").parquet(path)
     sided = spark.read.schema(sided.schema).parquet(path)
     frequent = find_frequent(sided, share)
     buckets = int(frequent.total.sum()) // bucket_words + 1
-    dealt = deal(sided, frequent, buckets).repartition("bucket").sortWithinPartitions("bucket")
-    sums = sum_losses(dealt, frequent).groupBy("key").agg(
-        *(F.sum(c).alias(c) for c in ("copies", "n_words", "target", "background")))
-    n = F.col("n_words") + F.col("copies")  # the boundary after a text is predicted as well
-    return docs.select("doc_id", key).join(sums, "key").select(
-        "doc_id", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_tokens"),
-        (F.col("target") / n).alias("target_loss"), (F.col("background") / n).alias("background_loss"))
+    answers = answer(ask(sided, frequent, buckets), frequent)
+    return sum_losses(texts_of_blocks(sided, frequent, buckets).union(answers), frequent)
