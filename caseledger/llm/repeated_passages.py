@@ -214,7 +214,9 @@ def repeated_places(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     kinds = found.groupBy("leader", "stretch").agg(*(F.first(c).alias(c) for c in ("row", "start", "n")), F.max("inner").alias("inner"))
     leaders = (kinds.groupBy("leader").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner"), F.sum(F.col("n") + LENGTH - 1).alias("size"))
                .filter("kinds > 1 or inner").select("leader", (F.col("size") > task_bytes).alias("large")))
-    wanted = kinds.join(leaders, "leader").groupBy("row").agg(F.collect_list(F.struct("leader", "large", "start", "n")).alias("wanted"))
+    # Written, so that Spark knows its size: it need not move all texts to join them with a short list.
+    wanted = materialize(kinds.join(leaders, "leader").groupBy("row").agg(
+        F.collect_list(F.struct("leader", "large", "start", "n")).alias("wanted")))
     text = F.encode("text", "UTF-8")
     cut = F.transform("wanted", lambda w: w.withField("bytes", F.substring(text, w.start.cast("int") + 1, w.n + LENGTH - 1)))
     unequal = materialize(docs.join(wanted, "row").select("row", F.explode(cut).alias("w")).select("row", "w.*"))
@@ -256,7 +258,7 @@ def without_repeats(docs: DataFrame, name: str, task_bytes: int = TASK_BYTES) ->
     each text has and loses, in how many runs, and what is left of it."""
     rows = keyed(docs)
     hits = repeated_places(rows.select(F.col("__row").alias("row"), "text"), task_bytes)
-    runs = hits.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("hits")).select(
-        F.col("row").alias("__row"), F.arrow_udf(_runs, "array<bigint>")("hits").alias("__runs"))
+    runs = materialize(hits.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("hits")).select(
+        F.col("row").alias("__row"), F.arrow_udf(_runs, "array<bigint>")("hits").alias("__runs")))
     kept: Column = F.arrow_udf(_without, KEPT)("text", "__runs")
     return rows.join(runs, "__row", "left").withColumn(name, kept).drop("__row", "__runs")
