@@ -35,7 +35,7 @@ SMOOTHING = 50.0  # tokens' worth of trust in a word's overall frequency
 # Words and pairs that make up this share of the corpus are frequent: at most 2,000 of each.
 FREQUENT = 1 / 2000
 BUCKET_WORDS = 1_000_000
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 BOUNDARY = np.uint64(0)  # stands between texts as a word of its own
 
 # How often something occurs in each half, outside and inside the target.
@@ -144,7 +144,7 @@ def find_frequent(docs: DataFrame, share: float) -> Frequent:
 COUNT_BYTES = 5
 REQUESTS = "bucket int, block bigint, words binary, runs binary, befores binary, halves binary, outside binary, inside binary"
 # Of a block's texts (bucket -1), or of its pairs in a bucket.
-BLOCKS = "block bigint, bucket int, ids binary, no_id binary, sides binary, n_words binary, losses binary, entries binary, owners binary, counts binary"
+BLOCKS = "block bigint, bucket int, ids binary, no_id binary, sides binary, n_words binary, losses binary, entries binary, owners binary, pair_counts binary, word_counts binary"
 SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -159,6 +159,15 @@ def from_planes(data: bytes, width: int) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def in_columns(counts: np.ndarray) -> bytes:
+    return b"".join(planes(c, COUNT_BYTES) for c in counts.T.copy())
+
+
+def from_columns(data: bytes, n: int) -> np.ndarray:
+    size = len(data) // n
+    return np.stack([from_planes(data[k * size: (k + 1) * size], COUNT_BYTES).astype(np.int64) for k in range(n)], 1)
+
+
 class Block(NamedTuple):
     """Some texts: what frequent words and pairs add to their losses, and their other
     pairs, once for each half, by bucket."""
@@ -238,24 +247,27 @@ def ask(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
 
 
 def answer(requests: DataFrame, frequent: Frequent) -> DataFrame:
-    """``BLOCKS``: for each pair that a block asks for, how often the pair and its second
-    word occur in the other half, outside and inside the target."""
+    """``BLOCKS``: how often each pair that a block asks for occurs in the other half,
+    outside and inside the target, and how often each second word does on each side."""
 
     def of_bucket(bucket: int, parts: list[tuple]) -> pa.RecordBatch:
-        word, before, half, outside, inside = (np.concatenate([p[k] for p in parts]) for k in range(1, 6))
-
-        def elsewhere(values: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
-            distinct, which = np.unique(values, return_inverse=True)
-            total = np.stack([np.bincount(which * 2 + half, n, 2 * len(distinct)) for n in (outside, inside)], 1).reshape(-1, 2, 2)
-            if known is not None:  # frequent words are spread over buckets
-                common = place_in(distinct, frequent.words)
-                total[common >= 0] = known[common[common >= 0]].reshape(-1, 2, 2)
-            return total[which, 1 - half].astype(np.int64)
-
-        counts = np.hstack([elsewhere(pair_hash(before, word)), elsewhere(word, frequent.word_counts)])
-        ends = np.cumsum([len(p[1]) for p in parts])
-        return rows_of(BLOCKS, [(p[0], bucket, *[b""] * 7, b"".join(planes(c, COUNT_BYTES) for c in counts[end - len(p[1]): end].T.copy()))
-                                for p, end in zip(parts, ends.tolist())])
+        word, runs, before, half, outside, inside = (np.concatenate([p[k] for p in parts]) for k in range(1, 7))
+
+        def totals(which: np.ndarray, size: int) -> np.ndarray:
+            return np.stack([np.bincount(which * 2 + half, n, 2 * size) for n in (outside, inside)], 1).reshape(-1, 4).astype(np.int64)
+
+        words, which = np.unique(word, return_inverse=True)
+        of_words = totals(np.repeat(which, runs), len(words))
+        common = place_in(words, frequent.words)  # these are spread over buckets
+        of_words[common >= 0] = frequent.word_counts[common[common >= 0]]
+        of_words = of_words[which]
+        pairs, which = np.unique(pair_hash(before, np.repeat(word, runs)), return_inverse=True)
+        of_pairs = totals(which, len(pairs)).reshape(-1, 2, 2)[which, 1 - half]
+        rows, pair, word = [], 0, 0
+        for p in parts:
+            rows.append((p[0], bucket, *[b""] * 7, in_columns(of_pairs[pair: pair + len(p[3])]), in_columns(of_words[word: word + len(p[1])])))
+            pair, word = pair + len(p[3]), word + len(p[1])
+        return rows_of(BLOCKS, rows)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, parts = None, []
@@ -266,7 +278,7 @@ def answer(requests: DataFrame, frequent: Frequent) -> DataFrame:
                     textscan.give_back_memory()
                     parts = []
                 now = bucket
-                parts.append((block, np.repeat(np.frombuffer(words, np.uint64), from_planes(runs, 4).astype(np.int64)), from_planes(befores, 6),
+                parts.append((block, np.frombuffer(words, np.uint64), from_planes(runs, 4).astype(np.int64), from_planes(befores, 6),
                               from_planes(halves, 1).astype(np.int64), *(from_planes(c, 4).astype(np.int64) for c in counts)))
         if parts:
             yield of_bucket(now, parts)
@@ -280,9 +292,10 @@ def texts_of_blocks(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFr
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks_of(batches, frequent, buckets):
             common = place_in(b.word, frequent.words) >= 0
+            another = (np.diff(b.bucket, prepend=-1) != 0) | np.append(True, b.word[1:] != b.word[:-1])[: len(b.word)]
             yield rows_of(BLOCKS, [(b.number, -1, b.ids.fill_null(0).to_numpy().tobytes(), b.ids.is_null().to_numpy(zero_copy_only=False).tobytes(),
                                     b.sides.astype(np.uint8).tobytes(), b.n_words.tobytes(), b.losses.tobytes(),
-                                    planes(b.runs * 4 + common * 2 + b.half, 5), planes(b.owners, 4), b"")])
+                                    planes(b.runs * 8 + another * 4 + common * 2 + b.half, 5), planes(b.owners, 4), b"", b"")])
 
     return docs.mapInArrow(found, BLOCKS)
 
@@ -290,19 +303,19 @@ def texts_of_blocks(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFr
 def sum_losses(blocks: DataFrame, frequent: Frequent) -> DataFrame:
     """``SCORES`` of the texts of all blocks, from their texts and the answers to them."""
 
-    def scored(texts: tuple, answers: list[np.ndarray]) -> pa.RecordBatch:
+    def scored(texts: tuple, answers: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids, no_id, sides, n_words, losses, entries, owners = texts
         ids, n_words = np.frombuffer(ids, np.int64), np.frombuffer(n_words, np.int64)
         losses, entries = np.frombuffer(losses).reshape(2, -1).copy(), from_planes(entries, 5).astype(np.int64)
-        runs, common, half = entries >> 2, entries >> 1 & 1, entries & 1
-        found = np.concatenate(answers, 1) if answers else np.zeros((4, 0), np.int64)
-        if found.shape[1] != len(runs):
+        runs, another, common, half = entries >> 3, entries >> 2 & 1, entries >> 1 & 1, entries & 1
+        of_pairs, of_words = (np.concatenate(x) for x in zip((np.zeros((0, 2), np.int64), np.zeros((0, 4), np.int64)), *answers))
+        if len(of_pairs) != len(runs) or len(of_words) != another.sum():
             raise RuntimeError("the texts of a block changed between two reads")
-        counts = np.zeros((2, len(runs), 4), np.int64)
-        for k in range(4):  # in the columns of the other half
-            counts[k // 2, np.arange(len(runs)), 2 * (1 - half) + k % 2] = found[k]
+        pairs, words = np.zeros((len(runs), 4), np.int64), of_words[np.cumsum(another) - 1]
+        for k in range(2):  # in the columns of the other half
+            pairs[np.arange(len(runs)), 2 * (1 - half) + k] = of_pairs[:, k]
         owner = from_planes(owners, 4).astype(np.int64)
-        for k, (seen, after) in enumerate(zip(frequent.seen(*counts, 2 * half), frequent.after(counts[1], 2 * half))):
+        for k, (seen, after) in enumerate(zip(frequent.seen(pairs, words, 2 * half), frequent.after(words, 2 * half))):
             losses[k] += np.bincount(owner, np.repeat(seen + np.where(common, 0, after), runs), len(ids))
         n = n_words + 1  # the boundary after a text is predicted as well
         return pa.RecordBatch.from_arrays([pa.array(ids, mask=np.frombuffer(no_id, bool)), pa.array(n_words), *(pa.array(x / n) for x in losses)],
@@ -311,14 +324,14 @@ def sum_losses(blocks: DataFrame, frequent: Frequent) -> DataFrame:
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, answers = None, []
         for batch in batches:
-            for _, bucket, *columns, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for _, bucket, *columns, of_pairs, of_words in zip(*(c.to_pylist() for c in batch.columns)):
                 if bucket < 0:
                     if texts:
                         yield scored(texts, answers)
+                        textscan.give_back_memory()
                     texts, answers = tuple(columns), []
                 else:
-                    size = len(counts) // 4
-                    answers.append(np.stack([from_planes(counts[k * size: (k + 1) * size], COUNT_BYTES).astype(np.int64) for k in range(4)]))
+                    answers.append((from_columns(of_pairs, 2), from_columns(of_words, 4)))
         if texts:
             yield scored(texts, answers)
         textscan.give_back_memory()
