@@ -29,13 +29,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from caseledger.llm import textscan
-from caseledger.session import new_work_dir
+from caseledger.session import materialize, new_work_dir
 
 SMOOTHING = 50.0  # tokens' worth of trust in a word's overall frequency
 # Words and pairs that make up this share of the corpus are frequent: at most 2,000 of each.
 FREQUENT = 1 / 2000
 BUCKET_WORDS = 1_000_000
 BATCH_BYTES = 8 << 20
+SENT_IDS = 4_000_000  # of the target, about 64 MB, are sent to every executor
 BOUNDARY = np.uint64(0)  # stands between texts as a word of its own
 
 # How often something occurs in each half, outside and inside the target.
@@ -344,7 +345,9 @@ def score(docs: DataFrame, target: DataFrame, share: float = FREQUENT, bucket_wo
     loss per word as ``target_loss`` and ``background_loss``. The target are the
     texts whose doc_id is in ``target``; the background is all of them."""
     spark = docs.sparkSession
-    marks = target.select("doc_id", F.lit(1).alias("in_target")).distinct()
+    marks = materialize(target.select("doc_id", F.lit(1).alias("in_target")).distinct())
+    if marks.count() <= SENT_IDS:  # a short list is sent to the texts; only a long one is worth moving them
+        marks = F.broadcast(marks)
     sided = docs.select("doc_id", "text").join(marks, "doc_id", "left").select(
         F.col("doc_id").cast("bigint"), (2 * half() + F.coalesce("in_target", F.lit(0))).cast("bigint").alias("side"), "text")
     # Read several times, so texts and marks are joined only once.
