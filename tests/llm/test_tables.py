@@ -270,5 +270,4 @@ def test_quality_of_a_table(spark, docs, empty):
     assert kept == {k for k in range(120) if k % 2}
     assert quality_model.keep_good(docs, model, 0).columns == docs.columns
     assert quality_model.keep_good(empty, model, 0).count() == 0
-    with pytest.raises(ValueError):
-        quality_model.learn_quality(corpus, labels.limit(0))
+    assert quality_model.keep_good(corpus, quality_model.learn_quality(corpus, labels.limit(0)), 0.7).count() == corpus.count()  # nothing is known to be bad
