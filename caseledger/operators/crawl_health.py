@@ -34,6 +34,8 @@ from caseledger.session import materialize
 
 # Rows of one crawl handled by one window task (a seq range).
 DEFAULT_CHUNK = 1 << 20
+# Length, in seq, of the stretches of a crawl that are condensed on their own.
+DEFAULT_STRETCH = 1 << 16
 ROW_KEY = ["crawl", "seq", "fetched_at", "case_number", "http_status", "live"]
 _ORDER = ["seq", "fetched_at", "case_number", "http_status", "live"]
 _UNB = Window.unboundedPreceding
@@ -171,6 +173,38 @@ def replay(fetch_log: DataFrame, chunk: int = DEFAULT_CHUNK, misses: bool = True
     return rows.select(*ROW_KEY, "last", miss_col.alias("misses"), fail_col.alias("failures"))
 
 
+def stretch_of(length: int = DEFAULT_STRETCH) -> Column:
+    """The stretch of its crawl that a fetch belongs to."""
+    return F.floor(F.col("seq") / F.lit(length)).alias("stretch")
+
+
+def condense(fetch_log: DataFrame, length: int = DEFAULT_STRETCH) -> DataFrame:
+    """The fetches that can matter to the alarms and peaks of their crawl, whatever
+    was fetched before or after their stretch. Their replay gives the same alarms.
+
+    Left out are, within a stretch: successes below an earlier one, and those that the
+    next remaining fetch outdoes; misses at or below an earlier success, and repeated
+    ones; failures repeated since the last success that may empty the set. A stretch
+    keeps its first fetch, so that every crawl stays. Condensed stretches may be put
+    together and condensed again as longer ones. A late fetch needs its own stretch
+    condensed again from all fetches of it, since it can revive one left out."""
+    stretch = ["crawl", "stretch"]
+    in_order = Window.partitionBy(*stretch).orderBy(*_ORDER)
+    so_far = in_order.rowsBetween(_UNB, 0)
+    status, number = F.col("http_status"), F.col("case_number")
+    rows = fetch_log.select(*ROW_KEY, stretch_of(length)).distinct()
+    rows = rows.withColumn("top", F.max(F.when(status == 200, number)).over(so_far))
+    rows = rows.withColumn("leads", F.coalesce((status == 200) & (number == F.col("top")), F.lit(False)))
+    rows = rows.withColumn("resets", F.sum((F.col("leads") & F.col("live")).cast("int")).over(so_far))
+    repeats = Window.partitionBy(*stretch, "http_status", "case_number", F.when(status == 500, F.col("resets"))).orderBy(*_ORDER)
+    rows = rows.select("*", F.row_number().over(in_order).alias("place"), F.row_number().over(repeats).alias("time"))
+    missed = (status == 404) & (F.col("top").isNull() | (number > F.col("top")))
+    rows = rows.filter((F.col("place") == 1) | F.col("leads") | ((F.col("time") == 1) & (missed | (status == 500))))
+    outdone = F.lead(F.col("leads") & F.col("live")).over(in_order) | (F.lead("leads").over(in_order) & ~F.col("live"))
+    rows = rows.withColumn("outdone", F.col("leads") & F.coalesce(outdone, F.lit(False)))
+    return rows.filter(~F.col("outdone")).select(*ROW_KEY, "stretch")
+
+
 def crawl_alarms(replayed: DataFrame, miss_limit: int = 50, failure_limit: int = 20) -> DataFrame:
     """Per crawl: the first seq after which misses > miss_limit or failures >
     failure_limit, which alarm it was, and the peak set sizes over the crawl."""
