@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from caseledger.llm import textscan
+from caseledger.session import new_work_dir
 
 WINDOW = 10
 # Most bytes of item texts that one automaton holds (about 100 bytes of memory each).
-# More items are taken in turn, by as many passes over the texts.
+# More items are taken in turn, by as many passes over the texts, so memory stays level.
 ITEM_BYTES = 4 << 20
 
 MATCHES = ("struct<n_words:bigint,n_hit:bigint,items:array<bigint>,"
@@ -210,26 +211,51 @@ def _index_of(items: list[tuple[int | None, str]], window: int) -> Callable[[],
     return index
 
 
-def _matches(shares: list[list[tuple[int | None, str]]], window: int) -> Column:
-    """``MATCHES`` of the column ``text`` for all shares of the items."""
+def _matches(items: list[tuple[int | None, str]], window: int) -> Column:
+    """``MATCHES`` of the column ``text`` for some items."""
+    index = _index_of(items, window)
+    return F.arrow_udf(lambda texts: index().match(texts), MATCHES)(F.col("text"))
 
-    def matcher(items: list[tuple[int | None, str]]) -> Column:
-        index = _index_of(items, window)
-        return F.arrow_udf(lambda texts: index().match(texts), MATCHES)(F.col("text"))
 
-    found = [matcher(items) for items in shares]
-    return found[0] if len(found) == 1 else F.arrow_udf(_merged, MATCHES)(F.array(*found))
+def _word_counts(texts: pa.Array) -> pa.Array:
+    """The number of words of each text."""
+    counts = [np.diff(textscan.find_words(*textscan.text_buffer(part), textscan.ALNUM).bounds)
+              for _, part in textscan.batches_of(texts)]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
 
 
-def item_shares(benchmark: DataFrame, item_bytes: int = ITEM_BYTES) -> list[list[tuple[int | None, str]]]:
-    """The items in shares of about ``item_bytes``, each small enough for every task."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").filter("text is not null")
+def item_shares(benchmark: DataFrame, item_bytes: int = ITEM_BYTES) -> list[DataFrame]:
+    """The distinct items in shares of about ``item_bytes``, each small enough for every task."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").filter("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-total // item_bytes)
     if n <= 1:
-        return [[tuple(r) for r in items.collect()]]
-    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
-    return [[tuple(r) for r in items.filter(share == k).collect()] for k in range(n)]
+        return [items]
+    path = f"{new_work_dir(benchmark.sparkSession, 'items')}/items"
+    items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(n))).repartition("share").write.partitionBy("share").parquet(path)
+    stored = items.sparkSession.read.parquet(path)
+    return [stored.filter(F.col("share") == k).select("item_id", "text") for k in range(n)]
+
+
+def _rows(items: DataFrame) -> list[tuple[int | None, str]]:
+    return [tuple(r) for r in items.collect()]
+
+
+def _matches_in_turn(docs: DataFrame, shares: list[DataFrame], name: str, window: int) -> DataFrame:
+    """``docs`` with ``MATCHES``, found by one pass over the texts for each share. Passes
+    write only texts with a hit, as a hash and its matches."""
+    path = f"{new_work_dir(docs.sparkSession, 'passages')}/hits"
+    text_key = F.sha2("text", 256)
+    for k, items in enumerate(shares):
+        hits = docs.filter("text is not null").select(text_key.alias("__key"), _matches(_rows(items), window).alias("m"))
+        hits.filter("m.n_hit > 0").dropDuplicates(["__key"]).write.parquet(f"{path}/pass={k}")
+    found = docs.sparkSession.read.schema(f"__key string, m {MATCHES}").parquet(path)
+    found = found.groupBy("__key").agg(F.collect_list("m").alias("parts"))  # at most one for each share
+    found = found.select("__key", F.arrow_udf(_merged, MATCHES)("parts").alias(name))
+    none = F.struct(F.arrow_udf(_word_counts, "bigint")(F.col("text")), F.lit(0), F.array(), F.array()).cast(MATCHES)
+    columns = [c for c in docs.columns if c != name]
+    joined = docs.select(*columns, text_key.alias("__key")).join(found, "__key", "left")
+    return joined.select(*columns, F.coalesce(name, none).alias(name))
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, name: str, window: int = WINDOW,
@@ -237,7 +263,10 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, name: str, window: int =
     """``docs`` with a column ``name`` (see ``MATCHES``): how many words the text
     has, how many of them lie in a window of an item, which items, and where
     (byte positions in UTF-8)."""
-    return docs.withColumn(name, _matches(item_shares(benchmark, item_bytes), window))
+    shares = item_shares(benchmark, item_bytes)
+    if len(shares) > 1:
+        return _matches_in_turn(docs, shares, name, window)
+    return docs.withColumn(name, _matches(_rows(shares[0]), window))
 
 
 def _without_spans(texts: pa.Array, matches: pa.Array) -> pa.Array:
@@ -262,9 +291,10 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     shares = item_shares(benchmark, item_bytes)
     # Called nondeterministic, or Spark would compute it again for the filter.
     if len(shares) == 1:  # found and cut in one step, so that a task needs one Python worker
-        match = _index_of(shares[0], window)
-        clean = F.arrow_udf(lambda texts: _without_spans(texts, match().match(texts)), CLEAN).asNondeterministic()(F.col("text"))
+        match = _index_of(_rows(shares[0]), window)
+        found, clean = docs, F.arrow_udf(lambda texts: _without_spans(texts, match().match(texts)), CLEAN).asNondeterministic()(F.col("text"))
     else:
-        clean = F.arrow_udf(_without_spans, CLEAN).asNondeterministic()(F.col("text"), _matches(shares, window))
-    found = docs.withColumn("__clean", clean).filter(F.col("__clean.covered") <= max_coverage)
+        found = _matches_in_turn(docs, shares, "__matches", window)
+        clean = F.arrow_udf(_without_spans, CLEAN).asNondeterministic()(F.col("text"), F.col("__matches"))
+    found = found.withColumn("__clean", clean).filter(F.col("__clean.covered") <= max_coverage)
     return found.withColumn("text", F.col("__clean.text")).select(*docs.columns)

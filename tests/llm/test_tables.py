@@ -76,7 +76,8 @@ def test_item_passages_are_removed(spark, docs, texts, empty, item_bytes):
     one = spark.createDataFrame([(100, f"Ünd {sentence(random.Random(2), 20)} ZZ, é! end"), (101, "zz é zz"), (102, None)], DOCS)
     out = {r.doc_id: r.text for r in decontaminate.remove_passages(one, items, item_bytes=item_bytes).collect()}
     assert out == {100: f"Ünd {sentence(random.Random(2), 20)} ! end".replace("aaa", ""), 102: None}
-    found = decontaminate.with_matches(docs, items, "m", item_bytes=item_bytes).select("doc_id", "m.n_hit", "m.items").collect()
+    found = decontaminate.with_matches(docs, items, "m", item_bytes=item_bytes).select("doc_id", "m.n_words", "m.n_hit", "m.items").collect()
+    assert {r.doc_id: r.n_words for r in found} == {k: len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())) for k, t in texts.items()}
     hits = {r.doc_id: (r.n_hit, r["items"]) for r in found if r.n_hit}
     expected = {}
     for doc, text in texts.items():
