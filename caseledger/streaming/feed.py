@@ -25,8 +25,13 @@ from caseledger.sinks.snapshot import write_parquet
 
 # What a ledger is made of; ``versions`` are the loaded records.
 SNAPSHOT = {name: TABLES[name] for name in LEDGER_TABLES} | {"versions": CASE_FEED}
-# Buckets of a new ledger. A large one needs so many that a bucket is quickly rewritten.
-BUCKETS = 8
+# Cases in a bucket of a new ledger: few enough to rewrite quickly, enough for files of useful size.
+CASES_PER_BUCKET = 50_000
+
+
+def buckets_for(cases: int) -> int:
+    """How many buckets a ledger of so many cases starts with."""
+    return max(1, -(-cases // CASES_PER_BUCKET))
 
 
 def bucket_of(buckets: int) -> Column:
@@ -39,10 +44,12 @@ def write_buckets(df: DataFrame, ledger_path: str, name: str, batch_id: int, buc
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{ledger_path}/{name}/batch={batch_id}"))
 
 
-def seed_ledger(tables: dict[str, DataFrame], ledger_path: str, buckets: int = BUCKETS) -> None:
+def seed_ledger(tables: dict[str, DataFrame], ledger_path: str, buckets: int | None = None) -> None:
     """Write the starting tables as batch -1, with no loaded records. Missing
-    subdivisions are filled here, as a batch fills only those of its own buckets."""
+    subdivisions are filled here, as a batch fills only those of its own buckets.
+    The number of buckets, if not given, follows the number of cases."""
     spark = tables["court_cases"].sparkSession
+    buckets = buckets or buckets_for(tables["court_cases"].count())
     tables = tables | {"court_cases": ledger.fill_subdivision(tables["court_cases"])}
     for name in SNAPSHOT:
         rows = tables[name] if name in tables else spark.createDataFrame([], SNAPSHOT[name])

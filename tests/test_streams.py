@@ -67,6 +67,14 @@ def test_feed_stream_rewrites_only_the_buckets_of_its_cases(spark, odd_dir):
     assert after["versions"].select("case_number").collect() == [(number,)]
 
 
+def test_number_of_buckets_follows_the_ledger(spark, odd_dir):
+    size = feed_stream.CASES_PER_BUCKET
+    assert [feed_stream.buckets_for(n) for n in (0, 1, size, size + 1, 100 * size)] == [1, 1, 1, 2, 100]
+    path = tempfile.mkdtemp(prefix="feed-sized-")
+    feed_stream.seed_ledger(ingest.read_ledger(spark, odd_dir), path)
+    assert feed_stream.bucket_versions(spark, path, -1) == {0: -1}
+
+
 def test_call_stream_appends_each_hash_once_across_restarts(spark, odd_dir):
     feed = read_table(spark, odd_dir, "call_feed")
     stored = read_table(spark, odd_dir, "court_calls")
