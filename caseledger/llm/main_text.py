@@ -1,7 +1,8 @@
 """The main text of a web page, by how text is spread over its lines.
 
-Markup is stripped: every block element gives one line of text, and every
-boundary of a container gives an empty line. Containers that name themselves as
+Markup is stripped: every block element gives one line of text. Leaving one or more
+containers gives an empty line, and so does entering some, however deep they are
+nested. Containers that name themselves as
 navigation, adverts, forms, comments and the like are left out, unless they hold
 the article or most of the page's text. Over the lines that remain, text lengths
 are summed in a sliding window. A stretch begins where the sum surges above
@@ -124,23 +125,28 @@ def page_lines(html: str) -> list[Line]:
     marked: list[Element] = []
     outer: Element | None = None
     at = total = 0
+    direction = 0  # into containers (1) or out of them (-1) since the last text
 
     def end_line() -> None:
-        nonlocal total
+        nonlocal total, direction
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line:
             inside = bool(names["article"] or names["main"])
             lines.append(Line(line, inside, inside and names["h1"] > 0))
             total += len(line)
+            direction = 0
             if outer:
                 outer.own += len(line)
 
-    def gap(name: str) -> None:
+    def gap(name: str, way: int) -> None:
+        nonlocal direction
         if name in MAIN and not names["article"]:
             lines.extend([Line("")] * WINDOW)
         elif name not in LINES and not names["article"] and not names["main"]:
-            lines.append(Line(""))
+            if way != direction:
+                lines.append(Line(""))
+            direction = way
 
     def close() -> None:
         nonlocal outer
@@ -150,7 +156,7 @@ def page_lines(html: str) -> list[Line]:
         if e.name in MAIN:
             e.last = len(lines)
             marked.append(e)
-        gap(e.name)
+        gap(e.name, -1)
         if e is outer:
             e.last = len(lines)
             asides.append(e)
@@ -182,7 +188,7 @@ def page_lines(html: str) -> list[Line]:
             continue
         while opened and (opened[-1].name == "p" or name in ENDED_BY.get(opened[-1].name, ())):
             close()
-        gap(name)
+        gap(name, 1)
         if name == "hr" or tag["rest"].endswith("/"):
             continue
         named = name not in HEADINGS and names_itself_aside(tag["rest"], bool(names["article"] or names["main"]))

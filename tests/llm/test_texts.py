@@ -145,6 +145,14 @@ def test_marked_elements_are_part_of_the_line_distribution(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (page(f"<div><div><div><h1>Title</h1></div></div></div><div><div><p>{LONG}</p></div></div>"), f"Title\n{LONG}"),
+    (page(f"<div><div><p>{LONG}</p></div></div><div><div><div><p>The end.</p></div></div></div>"), f"{LONG}\nThe end."),
+])
+def test_short_parts_in_nested_containers_stay(html, text):
+    assert main_text.main_text(html) == text
+
+
 @pytest.mark.parametrize("html, text", [
     (page(f"<link id='menu-css' href='x'><input class='search-field'><hr class='footer'><article><p>{LONG}</article>"), LONG),
     (page(f"<div class='layout has-sidebar'><article><p>{LONG}</p></article><div class='sidebar'>side</div></div>"), LONG),
