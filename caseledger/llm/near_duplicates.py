@@ -8,8 +8,9 @@
 3. Bins are joined into bands. Texts that agree in a band are candidates; each
    is tied only to the first of them, so that n texts give n - 1 edges.
 4. The candidates' whole texts meet in one task for each connected group, which
-   compares full sets. Groups too large for a task are split into chunks, and
-   every two chunks meet.
+   compares full sets. Groups too large for a task are split into chunks, and a few
+   texts of the group meet every chunk. That links most copies of one text. Only
+   what stays outside the largest set of linked texts then meets all chunks.
 
 Two texts of exactly the required similarity are missed with a chance of about
 3 in a million, whatever that similarity is. Texts without words are linked with nothing.
@@ -34,6 +35,8 @@ MISSED = 3e-6  # chance that two texts of just this similarity share no band
 BAND_AGREES = 0.27  # about how often one band of theirs agrees
 # Shingles of a candidate group that are compared in one task.
 TASK_SHINGLES = 400_000
+# Texts of a split group that meet all of its chunks at first.
+GUESTS = 8
 
 SIGNATURES = "row bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 _ODD = np.uint64(0xA24BAED4963EE407)
@@ -142,17 +145,44 @@ def similar_pairs(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, simil
     return found
 
 
-def confirmed_edges(docs: DataFrame, groups: DataFrame, similarity: int, task_shingles: int = TASK_SHINGLES) -> DataFrame:
-    """Compare the texts of each candidate group (row, n_shingles, group) on
-    their full sets. Returns edges (a, b) that connect what is similar."""
-    sizes = groups.groupBy("group").agg(F.sum("n_shingles").alias("total"))
-    chunks = F.greatest(F.ceil(2 * F.col("total") / F.lit(task_shingles)), F.lit(1)).cast("int")
-    # Up to two chunks fit into a task; of more, every two meet.
-    dealt = (groups.join(sizes.select("group", F.when(chunks > 2, chunks).otherwise(1).alias("chunks")), "group")
-             .withColumn("own", F.pmod(F.xxhash64("row"), F.col("chunks")).cast("int")))
-    others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: (k != F.col("own")) | (F.col("chunks") == 1))
-    meetings = dealt.select("row", "group", "own", F.explode(others).alias("other")).select(
-        "row", "group", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+def chunked(groups: DataFrame, task_shingles: int) -> DataFrame:
+    """``groups`` (row, n_shingles, group) with the number of ``chunks`` of the group, of
+    half a task each, and the row's ``own``. A group that fits into a task is one chunk."""
+    sizes = groups.groupBy("group").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("texts"))
+    chunks = F.ceil(2 * F.col("total") / F.lit(task_shingles)).cast("int")
+    return (groups.join(sizes.select("group", "texts", F.when(chunks > 2, chunks).otherwise(1).alias("chunks")), "group")
+            .withColumn("own", F.pmod(F.xxhash64("row"), F.col("chunks")).cast("int")))
+
+
+def first_meetings(dealt: DataFrame) -> DataFrame:
+    """Which texts meet first (row, group, x, y): those of a chunk, and with each
+    chunk about ``GUESTS`` texts from anywhere in the group."""
+    guest = (F.col("chunks") > 1) & (F.pmod(F.xxhash64("row", F.lit("guest")), F.col("texts")) < GUESTS)
+    places = F.when(guest, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("own"))
+    return dealt.select("row", "group", F.explode(places).alias("x"), F.lit(0).alias("y"))
+
+
+def last_meetings(dealt: DataFrame, linked: DataFrame, task_shingles: int) -> DataFrame:
+    """Which texts of split groups still have to meet, given the components (node,
+    component) of what is linked: all that aren't in the group's largest component
+    meet every chunk."""
+    rows = (dealt.filter("chunks > 1").join(linked.withColumnRenamed("node", "row"), "row", "left")
+            .withColumn("component", F.coalesce("component", "row")))
+    parts = rows.groupBy("group", "component").agg(F.sum("n_shingles").alias("size"))
+    rest = parts.groupBy("group").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
+                                      (F.sum("size") - F.max("size")).alias("rest")).filter("rest > 0")
+    rows = rows.join(rest.select("group", "largest", F.ceil(2 * F.col("rest") / F.lit(task_shingles)).cast("int").alias("shares")),
+                     "group")
+    hosts = rows.select("row", "group", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("x"), F.col("own").alias("y"))
+    others = rows.filter("component != largest").select(
+        "row", "group", F.pmod(F.xxhash64("row", F.lit("share")), F.col("shares")).cast("int").alias("x"),
+        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("y"))
+    return hosts.union(others)
+
+
+def met_edges(docs: DataFrame, meetings: DataFrame, similarity: int) -> DataFrame:
+    """Compare the texts of each meeting (group, x, y) on their full sets. Returns
+    edges (a, b) that connect what is similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meeting, ids, sets = None, [], []
@@ -185,6 +215,16 @@ def confirmed_edges(docs: DataFrame, groups: DataFrame, similarity: int, task_sh
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
+def confirmed_edges(docs: DataFrame, groups: DataFrame, similarity: int, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+    """Edges (a, b) that connect the similar texts of each candidate group (row,
+    n_shingles, group)."""
+    dealt = chunked(groups, task_shingles).checkpoint()
+    edges = met_edges(docs, first_meetings(dealt), similarity).checkpoint()
+    if dealt.filter("chunks > 1").isEmpty():
+        return edges
+    return edges.union(met_edges(docs, last_meetings(dealt, components(edges), task_shingles), similarity))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``__row`` that tells rows apart by id and text, as ids can be
     missing or repeated."""

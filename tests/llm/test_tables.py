@@ -272,3 +272,14 @@ def test_quality_of_a_table(spark, docs, empty):
     assert quality_model.keep_good(docs, model, 0).columns == docs.columns
     assert quality_model.keep_good(empty, model, 0).count() == 0
     assert quality_model.keep_good(corpus, quality_model.learn_quality(corpus, labels.limit(0)), 0.7).count() == corpus.count()  # nothing is known to be bad
+
+
+def test_a_large_group_of_copies_takes_work_in_proportion(spark):
+    moved = []
+    for n in (400, 4000):
+        groups = spark.range(n).select(F.col("id").alias("row"), F.lit(100).alias("n_shingles"), F.lit(0).alias("group"))
+        dealt = near_duplicates.chunked(groups, 2000)
+        linked = groups.filter("row < 4000 - 4").select(F.col("row").alias("node"), F.lit(0).alias("component"))
+        last = near_duplicates.last_meetings(dealt, linked, 2000)
+        moved.append(near_duplicates.first_meetings(dealt).count() + last.count())
+    assert moved[1] < 20 * moved[0]
