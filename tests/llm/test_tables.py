@@ -279,7 +279,7 @@ def test_a_large_group_of_copies_takes_work_in_proportion(spark):
     for n in (400, 4000):
         groups = spark.range(n).select(F.col("id").alias("row"), F.lit(100).alias("n_shingles"), F.lit(0).alias("group"))
         dealt = near_duplicates.chunked(groups, 2000)
-        linked = groups.filter("row < 4000 - 4").select(F.col("row").alias("node"), F.lit(0).alias("component"))
+        linked = groups.filter(F.col("row") < n - 4).select(F.col("row").alias("node"), F.lit(0).alias("component"))
         last = near_duplicates.last_meetings(dealt, linked, 2000)
         moved.append(near_duplicates.first_meetings(dealt).count() + last.count())
-    assert moved[1] < 20 * moved[0]
+    assert moved[1] < 15 * moved[0], moved
