@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, root)``: a session, the documents that the stage
 before it kept, and the folder of the stored tables. All stages but the last return
 rows with the columns of documents.
+
+Missing and very short texts go in the first stage. Of repeated rows one stays, with or
+without a doc_id. Further columns pass through up to the last stage. Without labels the
+classifier finds every text good, and without documents the result is empty.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from caseledger.session import new_work_dir
 
 SIMILARITY = 80  # percent of the shingles of near duplicates that are in both
 
+
 def keep_well_formed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that keep to the quality rules."""
     return quality_rules.keep_good(docs)
