@@ -49,6 +49,14 @@ def _keys(name: str) -> Column:
     return F.array_distinct(F.concat(F.array(F.xxhash64(text), F.xxhash64(F.lit("words"), _words(name))), shorter))
 
 
+def one_slip_apart(misspelt: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs (misspelt, name) that share a key. Each name stands once for each of its
+    letters here, which Spark's estimate of a table's size leaves out. So the join is
+    always one by shuffle, as no table of keys may pass through the driver."""
+    keyed = [t.select(c, F.explode(_keys(c)).alias("key")) for t, c in ((misspelt, "misspelt"), (known, "name"))]
+    return keyed[0].join(keyed[1].hint("merge"), "key").select("misspelt", "name").distinct()
+
+
 def _agreement(pairs: DataFrame) -> DataFrame:
     """``pairs`` (misspelt, name) with a number for each of ``LEVELS``, 0 if they agree."""
     letters = F.least(F.levenshtein("misspelt", "name"), F.levenshtein(_words("misspelt"), _words("name")), F.lit(3))
@@ -87,8 +95,7 @@ def link_names(misspelt: DataFrame, known: DataFrame) -> DataFrame:
     """For each distinct ``misspelt`` name the known ``name`` that it is taken for, as
     ``matched``: the likeliest one, or null if none is likely. Both are standard names."""
     misspelt, known = misspelt.select("misspelt").distinct(), known.select("name").distinct()
-    keyed = [t.select(c, F.explode(_keys(c)).alias("key")) for t, c in ((misspelt, "misspelt"), (known, "name"))]
-    found = materialize(_agreement(keyed[0].join(keyed[1], "key").select("misspelt", "name").distinct()))
+    found = materialize(_agreement(one_slip_apart(misspelt, known)))
     places = F.lit(max(known.count(), 1))
     chance = _agreement(misspelt.withColumn("place", F.pmod(F.xxhash64("misspelt"), places)).join(
         known.withColumn("place", F.pmod(F.xxhash64(F.lit("other"), "name"), places)), "place"))

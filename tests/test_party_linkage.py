@@ -39,3 +39,10 @@ def test_no_names(spark):
     assert party_linkage.link_names(none, none).collect() == []
     one = spark.createDataFrame([("AB",)], "misspelt string")
     assert party_linkage.link_names(one, none).select(F.col("matched")).collect() == [(None,)]
+
+
+def test_keys_of_names_are_never_sent_whole(spark):
+    names = spark.createDataFrame([("ANA ONEIL",), ("ANNA ONEIL",)], "name string")
+    pairs = party_linkage.one_slip_apart(names.withColumnRenamed("name", "misspelt"), names)
+    assert pairs.count() == 4
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
