@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from caseledger.llm import textscan
 from caseledger.llm.components import components
-from caseledger.session import checkpoint_root
+from caseledger.session import checkpoint_root, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # percent of the shingles of both texts
@@ -37,6 +37,8 @@ BAND_AGREES = 0.27  # about how often one band of theirs agrees
 TASK_SHINGLES = 400_000
 # Texts of a split group that meet all of its chunks at first.
 GUESTS = 8
+# Rows of a list of texts, about 150 MB, that are sent to every executor.
+SENT_ROWS = 2_000_000
 
 SIGNATURES = "row bigint, doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 _ODD = np.uint64(0xA24BAED4963EE407)
@@ -180,6 +182,13 @@ def last_meetings(dealt: DataFrame, linked: DataFrame, task_shingles: int) -> Da
     return hosts.union(others)
 
 
+def sent(rows: DataFrame) -> DataFrame:
+    """``rows``, a list of texts, stored and marked to be sent to the texts it is joined
+    with. Only a list of more than ``SENT_ROWS`` is worth moving all texts."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+
+
 def met_edges(docs: DataFrame, meetings: DataFrame, similarity: int) -> DataFrame:
     """Compare the texts of each meeting (group, x, y) on their full sets. Returns
     edges (a, b) that connect what is similar."""
@@ -210,7 +219,7 @@ def met_edges(docs: DataFrame, meetings: DataFrame, similarity: int) -> DataFram
         if ids:
             yield result()
 
-    texts = docs.select("row", "text").join(meetings, "row")
+    texts = docs.select("row", "text").join(sent(meetings), "row")
     return (texts.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y", "row")
             .mapInArrow(compare, "a bigint, b bigint"))
 

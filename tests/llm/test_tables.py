@@ -176,6 +176,30 @@ def test_one_row_of_each_group_is_kept(spark):
     assert found == Counter([(None, 2), (3, 2), (2, 2), (None, 2), (5, 5), (5, 5), (5, 5), (None, None), (None, None), (7, 7), (7, 7)])
 
 
+@pytest.fixture
+def no_estimates(spark):
+    """Spark sends a table to all tasks only where the code says so."""
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def plan_of(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_texts_that_meet_are_moved(spark, no_estimates, monkeypatch):
+    words = " ".join(f"w{k}" for k in range(120))
+    texts = spark.createDataFrame([(1, words), (2, words + " end"), (3, "other words")], "row long, text string")
+    meetings = spark.createDataFrame([(1, 1, 0, 0), (2, 1, 0, 0)], "row long, group long, x int, y int")
+    for limit, moved in ((near_duplicates.SENT_ROWS, False), (1, True)):
+        monkeypatch.setattr(near_duplicates, "SENT_ROWS", limit)
+        edges = near_duplicates.met_edges(texts, meetings, 85)
+        assert [sorted(e) for e in edges.collect()] == [[1, 2]]
+        assert ("SortMergeJoin" in plan_of(edges)) == moved
+
+
 def test_components(spark):
     rng = random.Random(4)
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 130)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(40)]
