@@ -278,7 +278,7 @@ def keep_first(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     repeated = rows.filter("kept").groupBy("row").count().filter("count > 1").select(F.col("row").alias("__row"))
     others = rows.filter("not kept").select(F.col("row").alias("__row"))
     if repeated.isEmpty():
-        return keyed(docs).join(others, "__row", "left_anti").select(*docs.columns)
-    once = keyed(docs).join(others.union(repeated), "__row", "left_anti")
-    again = keyed(docs).join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+        return keyed(docs).join(sent(others), "__row", "left_anti").select(*docs.columns)
+    once = keyed(docs).join(sent(others.union(repeated)), "__row", "left_anti")
+    again = keyed(docs).join(sent(repeated), "__row", "left_semi").dropDuplicates(["__row"])
     return once.select(*docs.columns).union(again.select(*docs.columns))

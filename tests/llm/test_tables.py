@@ -200,6 +200,17 @@ def test_only_texts_that_meet_are_moved(spark, no_estimates, monkeypatch):
         assert ("SortMergeJoin" in plan_of(edges)) == moved
 
 
+def test_texts_stay_in_place_when_copies_are_dropped(spark, no_estimates, monkeypatch):
+    rng = random.Random(9)
+    a, b = (sentence(rng, 120) for _ in range(2))
+    rows = spark.createDataFrame([(1, a), (2, a + " end"), (3, b), (4, a)], DOCS)
+    for limit, moved in ((near_duplicates.SENT_ROWS, False), (0, True)):
+        monkeypatch.setattr(near_duplicates, "SENT_ROWS", limit)
+        kept = near_duplicates.keep_first(rows)
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+        assert ("SortMergeJoin" in plan_of(kept)) == moved
+
+
 def test_components(spark):
     rng = random.Random(4)
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 130)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(40)]
